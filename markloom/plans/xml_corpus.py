@@ -392,3 +392,33 @@ def approx_size_quantiles_query(spark: SparkSession, base_dir: str) -> DataFrame
             for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99"))
         ),
     )
+
+
+# --- copies -----------------------------------------------------------------------
+
+
+def copy_clusters_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repositories grouped into components linked by identical file contents."""
+    from markloom.operators.copies import copy_clusters
+
+    return copy_clusters(source_rows(spark, base_dir))
+
+
+def near_duplicate_documents_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Corpus document pairs whose 5-word shingle sets have Jaccard index >= 0.8."""
+    from markloom.operators.copies import near_duplicate_pairs
+
+    return near_duplicate_pairs(corpus(spark, base_dir).select("corpus_path", "content"))
+
+
+def family_classifier_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted markup family of every distinct gated row, learned from labeled rows."""
+    from markloom.operators.family_model import family_predictions
+
+    gated = (
+        X.classify(source_rows(spark, base_dir))
+        .filter("passes_gate")
+        .select("shard", "row_idx", "family", "content")
+        .dropDuplicates(["shard", "row_idx"])
+    )
+    return family_predictions(gated).select("shard", "row_idx", "labeled", "predicted")
