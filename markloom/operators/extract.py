@@ -117,17 +117,18 @@ def latest_per_path(df: DataFrame, key: str = "corpus_path") -> DataFrame:
 
 
 def xml_winners(src: DataFrame, names: DataFrame) -> DataFrame:
-    """Winning source rows of the corpus, every source column kept."""
+    """Winning source rows of the corpus, every source column kept, plus n_bytes.
+
+    The size is computed before the shuffle, so reports that need only sizes
+    and keys never move document content across the network.
+    """
     accepted = xml_candidates(src, names).filter(F.col("reason").isNull())
-    return latest_per_path(accepted)
+    return latest_per_path(accepted.withColumn("n_bytes", F.octet_length(F.col(CONTENT))))
 
 
 def extract_xml_corpus(src: DataFrame, names: DataFrame) -> DataFrame:
     """Classified markup corpus: one row per corpus path."""
-    winners = xml_winners(src, names)
-    return winners.withColumn("n_bytes", F.octet_length(F.col(CONTENT))).select(
-        *CORPUS_COLUMNS
-    )
+    return xml_winners(src, names).select(*CORPUS_COLUMNS)
 
 
 def quarantined_rows(src: DataFrame, names: DataFrame) -> DataFrame:
@@ -243,8 +244,8 @@ def readme_candidates(src: DataFrame, min_chars: int = README_MIN_CHARS) -> Data
 def extract_readme_corpus(src: DataFrame, min_chars: int = README_MIN_CHARS) -> DataFrame:
     """README corpus: one row per text/{repo}/{path}."""
     accepted = readme_candidates(src, min_chars).filter(F.col("reason").isNull())
-    winners = latest_per_path(accepted)
-    return winners.withColumn("n_chars", F.length(F.col(CONTENT))).select(*README_COLUMNS)
+    winners = latest_per_path(accepted.withColumn("n_chars", F.length(F.col(CONTENT))))
+    return winners.select(*README_COLUMNS)
 
 
 def readme_sidecars(src: DataFrame, min_chars: int = README_MIN_CHARS) -> DataFrame:

@@ -4,7 +4,8 @@ Documents whose DOCTYPE names a family are the labeled examples.  Features
 are the element names used in the document once every DOCTYPE declaration is
 removed, so the model learns from the markup itself, not from the
 declaration that produced the label.  Names are hashed into a fixed-width
-vector and a multinomial logistic regression is trained with Spark ML; the
+vector weighted by inverse document frequency, and a multinomial logistic
+regression is trained with Spark ML; the
 split into training and test rows is a hash of (shard, row_idx), so it is
 reproducible and independent of partitioning.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ DOCTYPE_DECL = r"(?is)<!DOCTYPE(?:[^\[>]++|\[.*?\])*+>?"
 TAG_NAME = r"</?([\p{L}_][\p{L}\p{N}_:.\-]*+)"
 ATTR_NAME = r"\s([\p{L}_][\p{L}\p{N}_:.\-]*+)="
 
-FEATURES = 1 << 18
+FEATURES = 1 << 16
 TRAIN_SHARE = 80  # percent of labeled rows used for training
 
 
@@ -68,7 +69,7 @@ def family_predictions(gated: DataFrame) -> DataFrame:
             IDF(inputCol="_tf", outputCol="_features"),
             LogisticRegression(
                 featuresCol="_features", labelCol="_label", predictionCol="_pred",
-                maxIter=40, regParam=0.001, family="multinomial",
+                maxIter=30, regParam=0.001, family="multinomial",
             ),
         ]
     )
