@@ -56,11 +56,23 @@ def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def with_doctype(df: DataFrame) -> DataFrame:
+    """Add the DOCTYPE text, evaluated once per row.
+
+    The value comes out of a one-element ``inline``: a filter on a generated
+    column stays above the generator, so the optimizer cannot copy the
+    regular expression into every pushed-down predicate that uses it (family,
+    root and path checks would otherwise each evaluate it again).
+    """
+    doctype = F.struct(doctype_text(F.col(CONTENT)).alias("doctype"))
+    return df.select("*", F.inline(F.array(doctype)))
+
+
 def classify(df: DataFrame) -> DataFrame:
     """Add passes_gate, doctype, root and family to every source row."""
     with_gate = df.withColumn("passes_gate", header_gate(F.col(CONTENT)))
-    with_doctype = with_gate.withColumn("doctype", doctype_text(F.col(CONTENT)))
-    return with_doctype.withColumn("root", doctype_root(F.col("doctype"))).withColumn(
+    typed = with_doctype(with_gate)
+    return typed.withColumn("root", doctype_root(F.col("doctype"))).withColumn(
         "family", doctype_family(F.col("doctype"))
     )
 
@@ -69,8 +81,7 @@ def gated_and_classified(src: DataFrame) -> DataFrame:
     """Rows that pass the header gate and get a family; the regex runs on gated rows only."""
     require_columns(src, SOURCE_COLUMNS)
     gated = src.filter(header_gate(F.col(CONTENT)))
-    with_doctype = gated.withColumn("doctype", doctype_text(F.col(CONTENT)))
-    typed = with_doctype.withColumn("family", doctype_family(F.col("doctype"))).withColumn(
+    typed = with_doctype(gated).withColumn("family", doctype_family(F.col("doctype"))).withColumn(
         "root", doctype_root(F.col("doctype"))
     )
     return typed.filter(F.col("family").isNotNull())
