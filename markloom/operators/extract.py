@@ -56,6 +56,20 @@ def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Round-robin the rows when the input arrives in fewer partitions than cores.
+
+    A Parquet row group is never split, so a dump delivered as a few large
+    files is read by a few tasks; the per-row regular expressions after the
+    scan then run on those tasks alone.  A large dump already has many input
+    splits and is left as it is, so no extra shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def with_doctype(df: DataFrame) -> DataFrame:
     """Add the DOCTYPE text, evaluated once per row.
 
@@ -80,7 +94,7 @@ def classify(df: DataFrame) -> DataFrame:
 def gated_and_classified(src: DataFrame) -> DataFrame:
     """Rows that pass the header gate and get a family; the regex runs on gated rows only."""
     require_columns(src, SOURCE_COLUMNS)
-    gated = src.filter(header_gate(F.col(CONTENT)))
+    gated = spread_if_narrow(src.filter(header_gate(F.col(CONTENT))))
     typed = with_doctype(gated).withColumn("family", doctype_family(F.col("doctype"))).withColumn(
         "root", doctype_root(F.col("doctype"))
     )

@@ -12,6 +12,7 @@ reproducible and independent of partitioning.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF
@@ -26,7 +27,7 @@ DOCTYPE_DECL = r"(?is)<!DOCTYPE(?:[^\[>]++|\[.*?\])*+>?"
 TAG_NAME = r"</?([\p{L}_][\p{L}\p{N}_:.\-]*+)"
 ATTR_NAME = r"\s([\p{L}_][\p{L}\p{N}_:.\-]*+)="
 
-FEATURES = 1 << 16
+FEATURES = 1 << 12
 TRAIN_SHARE = 80  # percent of labeled rows used for training
 
 
@@ -62,6 +63,9 @@ def family_predictions(gated: DataFrame) -> DataFrame:
         markup_tokens(F.col("content")).alias("_tokens"),
         split_bucket(F.col("shard"), F.col("row_idx")).alias("_bucket"),
     ).withColumn("_label", F.col("_label") - F.lit(1.0))
+    # Tokens are reused by the IDF pass, the training pass and scoring; keep
+    # them (not the content) rather than re-running the regexes three times.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.filter(F.col("labeled") & (F.col("_bucket") < TRAIN_SHARE))
     pipeline = Pipeline(
         stages=[

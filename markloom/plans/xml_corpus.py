@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markloom.operators import extract as X
+from markloom.functions.text import header_gate
 from markloom.plans.sql_common import CLASSIFIED, EXCLUSIONS, XML_CANDIDATES
 from markloom.session import read_table
 from markloom.sources.shards import PATH, REPO, load_exclusions, shards_below, with_row_identity
@@ -415,9 +416,9 @@ def family_classifier_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted markup family of every distinct gated row, learned from labeled rows."""
     from markloom.operators.family_model import family_predictions
 
+    src = source_rows(spark, base_dir)
     gated = (
-        X.classify(source_rows(spark, base_dir))
-        .filter("passes_gate")
+        X.classify(X.spread_if_narrow(src.filter(header_gate(F.col("content")))))
         .select("shard", "row_idx", "family", "content")
         .dropDuplicates(["shard", "row_idx"])
     )
