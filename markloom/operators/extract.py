@@ -63,7 +63,10 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     files is read by a few tasks; the per-row regular expressions after the
     scan then run on those tasks alone.  A large dump already has many input
     splits and is left as it is, so no extra shuffle is added at scale.
+    Streams are left as they are: each micro-batch is planned on its own.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
