@@ -10,7 +10,9 @@ so lineage stays short and a lost executor only redoes one round.
 Near duplicates use MinHash with banding: documents are first collapsed to
 distinct contents, each band of the signature is a bucket key, candidate
 pairs come from bucket equality, and every candidate is verified with the
-exact Jaccard index of the 64-bit shingle hashes.
+exact Jaccard index of the 64-bit shingle hashes.  Pairs within a bucket and
+within a set of byte-identical documents come from a blocked self-join, so a
+hot bucket or a large set of copies is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, LongType
 
 from markloom.functions.text import WS
+from markloom.operators.pairs import pairs_within_groups
 from markloom.session import ensure_checkpoint_dir, ship_package
 
 # Label propagation stops after this many rounds even if labels still move;
@@ -166,11 +169,9 @@ def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, key: str = "co
     buckets = distinct_docs.select(
         "digest", F.posexplode(band_keys(F.col("sh"))).alias("band", "bucket")
     )
-    a, b = buckets.alias("a"), buckets.alias("b")
     candidates = (
-        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket")))
-        .filter(F.col("a.digest") < F.col("b.digest"))
-        .select(F.col("a.digest").alias("da"), F.col("b.digest").alias("db"))
+        pairs_within_groups(buckets, ["band", "bucket"], "digest")
+        .select(F.col("a").alias("da"), F.col("b").alias("db"))
         .distinct()
     )
     sa = distinct_docs.select(F.col("digest").alias("da"), F.col("sh").alias("sha"))
@@ -185,10 +186,8 @@ def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, key: str = "co
     ma = base.select(F.col("path").alias("pa"), F.col("digest").alias("da"))
     mb = base.select(F.col("path").alias("pb"), F.col("digest").alias("db"))
     across = similar.join(ma, "da").join(mb, "db").select("pa", "pb", "similarity")
-    same = (
-        ma.join(mb, F.col("da") == F.col("db"))
-        .filter(F.col("pa") < F.col("pb"))
-        .select("pa", "pb", F.lit(1.0).alias("similarity"))
+    same = pairs_within_groups(base, ["digest"], "path").select(
+        F.col("a").alias("pa"), F.col("b").alias("pb"), F.lit(1.0).alias("similarity")
     )
     pairs = across.unionByName(same)
     return pairs.select(

@@ -170,27 +170,51 @@ def quarantine_report(src: DataFrame, names: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["shard", "row_idx"])
 
 
+def path_winners(accepted: DataFrame, *extra: str) -> DataFrame:
+    """One row per corpus_path: the greatest (shard, row_idx) as ``_w``, with ``extra`` fields.
+
+    A partial aggregation: each map task keeps one candidate per path, so a
+    path that holds a large share of all rows does not gather them in one task.
+    """
+    best = F.max(F.struct("shard", "row_idx", *extra)).alias("_w")
+    return accepted.groupBy("corpus_path").agg(best)
+
+
 def overwritten_rows(src: DataFrame, names: DataFrame) -> DataFrame:
-    """Accepted rows that lose to a later row with the same corpus path."""
-    accepted = xml_candidates(src, names).filter(F.col("reason").isNull())
-    order = (F.col("shard").desc(), F.col("row_idx").desc())
-    w = Window.partitionBy("corpus_path").orderBy(*order)
-    ranked = (
-        accepted.select("corpus_path", "shard", "row_idx", CONTENT)
-        .withColumn("_rank", F.dense_rank().over(w))
-        .withColumn("winner_shard", F.first("shard").over(w))
-        .withColumn("winner_row_idx", F.first("row_idx").over(w))
-        .withColumn("_winner_content", F.first(CONTENT).over(w))
+    """Accepted rows that lose to a later row with the same corpus path.
+
+    Content is reduced to its length and SHA-256 digest before any shuffle;
+    equal digests stand for equal content.  Repeated rows are combined map-side
+    first, and both the winner aggregation and the join read that one shuffle,
+    so the source is scanned once.  Each loser is joined to its path's single
+    winner row, which adaptive execution can split when one path holds many
+    losers.
+    """
+    accepted = (
+        xml_candidates(src, names)
+        .filter(F.col("reason").isNull())
+        .select(
+            "corpus_path",
+            "shard",
+            "row_idx",
+            F.octet_length(F.col(CONTENT)).alias("_len"),
+            F.sha2(F.col(CONTENT), 256).alias("_sha"),
+        )
+        .dropDuplicates(["shard", "row_idx"])
+    )
+    winners = path_winners(accepted, "_len", "_sha")
+    losers = accepted.join(winners, "corpus_path").filter(
+        (F.col("shard") != F.col("_w.shard")) | (F.col("row_idx") != F.col("_w.row_idx"))
     )
-    losers = ranked.filter(F.col("_rank") > 1).select(
+    same = (F.col("_len") == F.col("_w._len")) & F.col("_sha").eqNullSafe(F.col("_w._sha"))
+    return losers.select(
         "shard",
         "row_idx",
         "corpus_path",
-        "winner_shard",
-        "winner_row_idx",
-        F.coalesce(F.col(CONTENT) == F.col("_winner_content"), F.lit(False)).alias("same_content"),
+        F.col("_w.shard").alias("winner_shard"),
+        F.col("_w.row_idx").alias("winner_row_idx"),
+        F.coalesce(same, F.lit(False)).alias("same_content"),
     )
-    return losers.dropDuplicates(["shard", "row_idx"])
 
 
 def metadata_sidecars(src: DataFrame, names: DataFrame) -> DataFrame:
@@ -230,16 +254,16 @@ def source_stages(src: DataFrame, names: DataFrame) -> DataFrame:
     accepted_flag = (
         F.col("classified") & ~F.col("excluded") & F.col("reason").isNull()
     )
-    # Only accepted rows compete for a path.  The others get a key of their own,
-    # so that they do not pile up in one window partition under a null path.
+    # Only accepted rows compete for a path.  The others get a key of their own
+    # that matches no path, so that they do not pile up under one null key.
     key = F.coalesce(
         F.when(accepted_flag, F.col("corpus_path")),
         F.concat(F.lit("\u0000"), F.col("shard"), F.lit("#"), F.col("row_idx").cast("string")),
     )
-    w = Window.partitionBy("_key").orderBy(F.col("shard").desc(), F.col("row_idx").desc())
-    ranked = staged.withColumn("_key", key).withColumn(
-        "_rank",
-        F.when(accepted_flag, F.row_number().over(w)),
+    winners = path_winners(staged.filter(accepted_flag)).withColumnRenamed("corpus_path", "_key")
+    is_winner = (F.col("shard") == F.col("_w.shard")) & (F.col("row_idx") == F.col("_w.row_idx"))
+    ranked = staged.withColumn("_key", key).join(winners, "_key", "left").withColumn(
+        "_rank", F.when(accepted_flag, F.when(is_winner, F.lit(1)).otherwise(F.lit(2)))
     )
     return ranked.select(
         "shard",

@@ -1,0 +1,59 @@
+"""Unordered pairs of members that share a group, spread over many tasks.
+
+A plain self-join on the group key sends every member of a group to one
+task, so a single hot group (one bucket or one set of copies holding a large
+share of all rows) becomes one huge task.  Here each group is cut into
+blocks of about ``block_size`` members, chosen by a hash of the member, and
+the join key is (group, left block, right block): every block pair of a
+group is its own join key, hence its own task slice.  A group smaller than
+one block has a single block, so ordinary groups are not replicated at all.
+
+Each member is sent to ``blocks + 1`` join rows, so the shuffle grows like
+``n * n / block_size`` for a group of ``n``, below the ``n * n / 2`` pairs
+the group yields anyway.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Members per block of a group; a block pair yields at most this squared.
+BLOCK_SIZE = 1024
+
+
+def pairs_within_groups(members: DataFrame, group_cols: list[str], member: str,
+                        block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Pairs (a < b) of ``member`` values that share the ``group_cols`` key.
+
+    The (group, member) rows must be distinct, as they are for keys of a
+    table or exploded buckets of distinct documents.  Null groups and null
+    members pair with nothing.  Returns columns ``group_cols + ["a", "b"]``.
+    """
+    keyed = members.select(*group_cols, F.col(member).alias("_m")).dropna()
+    sizes = keyed.groupBy(*group_cols).agg(F.count("*").alias("_n"))
+    blocks = F.ceil(F.col("_n") / F.lit(block_size)).cast("int")
+    # Joined on the group key: a hot group has a single row on the sizes side,
+    # so adaptive execution can split its skewed partition on the member side.
+    sized = keyed.join(sizes.filter(F.col("_n") >= 2).select(*group_cols, blocks.alias("_nb")),
+                       group_cols)
+    block = F.pmod(F.xxhash64("_m"), F.col("_nb")).cast("int")
+    with_block = sized.withColumn("_b", block)
+    left = with_block.select(
+        *group_cols,
+        F.col("_m").alias("a"),
+        F.col("_b").alias("_bl"),
+        F.explode(F.sequence(F.col("_b"), F.col("_nb") - 1)).alias("_br"),
+    )
+    right = with_block.select(
+        *group_cols,
+        F.col("_m").alias("b"),
+        F.explode(F.sequence(F.lit(0), F.col("_b"))).alias("_bl"),
+        F.col("_b").alias("_br"),
+    )
+    joined = left.join(right, [*group_cols, "_bl", "_br"])
+    # Within one block each pair meets twice, once per order; across blocks once.
+    kept = joined.filter((F.col("_bl") < F.col("_br")) | (F.col("a") < F.col("b")))
+    return kept.select(
+        *group_cols, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    )

@@ -1,0 +1,36 @@
+import itertools
+import random
+
+from markloom.operators.pairs import pairs_within_groups
+
+
+def brute_force(rows):
+    by_group = {}
+    for g, m in rows:
+        if g is not None and m is not None:
+            by_group.setdefault(g, set()).add(m)
+    return {(g, a, b) for g, ms in by_group.items() for a, b in itertools.combinations(sorted(ms), 2)}
+
+
+def test_pairs_match_brute_force_with_a_hot_group(spark):
+    rng = random.Random(3)
+    # One group holds most members and is cut into many blocks of 4.
+    rows = [("hot", f"m{i:03d}") for i in range(150)]
+    rows += [(f"g{rng.randrange(20)}", f"x{i}") for i in range(60)]
+    rows += [("solo", "only"), (None, "m001"), ("hot2", None), ("pair", "p1"), ("pair", "p2")]
+    df = spark.createDataFrame(rows, "g string, m string")
+    got = pairs_within_groups(df, ["g"], "m", block_size=4).collect()
+    assert len(got) == len(set(got))
+    assert {tuple(r) for r in got} == brute_force(rows)
+
+
+def test_pairs_on_two_key_columns(spark):
+    rows = [(b, k, f"d{i}") for i in range(40) for b, k in [(i % 3, i % 2)]]
+    df = spark.createDataFrame(rows, "band int, bucket int, d string")
+    got = {tuple(r) for r in pairs_within_groups(df, ["band", "bucket"], "d", block_size=2).collect()}
+    want = {
+        (*g, a, b)
+        for g, ms in itertools.groupby(sorted(rows), key=lambda r: r[:2])
+        for a, b in itertools.combinations(sorted(m for *_, m in ms), 2)
+    }
+    assert got == want
