@@ -168,7 +168,7 @@ def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, key: str = "co
     distinct_docs = base.dropDuplicates(["digest"]).select("digest", "sh")
     buckets = distinct_docs.select(
         "digest", F.posexplode(band_keys(F.col("sh"))).alias("band", "bucket")
-    )
+    ).checkpoint(eager=True)
     candidates = (
         pairs_within_groups(buckets, ["band", "bucket"], "digest")
         .select(F.col("a").alias("da"), F.col("b").alias("db"))

@@ -7,7 +7,7 @@ each path.  No Python runs on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markloom.functions.paths import (
@@ -217,17 +217,39 @@ def overwritten_rows(src: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
+def sidecar_json(columns: list[str]) -> Column:
+    """The source row as a JSON object, the content key present with a null value."""
+    fields = [F.lit(None).cast("string").alias(c) if c == CONTENT else F.col(c) for c in columns]
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
 def metadata_sidecars(src: DataFrame, names: DataFrame) -> DataFrame:
     """Each corpus document's source row as JSON, content present but null."""
     winners = xml_winners(src, names)
-    fields = [
-        F.lit(None).cast("string").alias(c) if c == CONTENT else F.col(c) for c in src.columns
-    ]
-    metadata = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     return winners.select(
         F.concat(F.col("corpus_path"), F.lit(".json")).alias("sidecar_path"),
-        metadata.alias("metadata"),
+        sidecar_json(src.columns).alias("metadata"),
+    )
+
+
+def corpus_files(src: DataFrame, names: DataFrame) -> DataFrame:
+    """The exported corpus as a table of files: (path, content) in UTF-8 bytes.
+
+    Each document is stored at its corpus path and its sidecar at that path
+    plus '.json'; both come from one pass over the winning rows.
+    """
+    winners = xml_winners(src, names)
+    files = F.array(
+        F.struct(
+            F.col("corpus_path").alias("path"),
+            F.encode(F.col(CONTENT), "UTF-8").alias("content"),
+        ),
+        F.struct(
+            F.concat(F.col("corpus_path"), F.lit(".json")).alias("path"),
+            F.encode(sidecar_json(src.columns), "UTF-8").alias("content"),
+        ),
     )
+    return winners.select(F.inline(files))
 
 
 def source_stages(src: DataFrame, names: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ the join key is (group, left block, right block): every block pair of a
 group is its own join key, hence its own task slice.  A group smaller than
 one block has a single block, so ordinary groups are not replicated at all.
 
+The input is read twice (group sizes, then the pairs), so pass a frame that
+is cheap to recompute, such as a checkpointed one.
+
 Each member is sent to ``blocks + 1`` join rows, so the shuffle grows like
 ``n * n / block_size`` for a group of ``n``, below the ``n * n / 2`` pairs
 the group yields anyway.
@@ -18,9 +21,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from markloom.operators.extract import sized_broadcast
+
 # Members per block of a group; a block pair yields at most this squared.
 BLOCK_SIZE = 1024
 
+# Groups larger than one block are broadcast with their block count while
+# there are at most this many.
+MAX_BROADCAST_GROUPS = 100_000
+
 
 def pairs_within_groups(members: DataFrame, group_cols: list[str], member: str,
                         block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -33,10 +42,12 @@ def pairs_within_groups(members: DataFrame, group_cols: list[str], member: str,
     keyed = members.select(*group_cols, F.col(member).alias("_m")).dropna()
     sizes = keyed.groupBy(*group_cols).agg(F.count("*").alias("_n"))
     blocks = F.ceil(F.col("_n") / F.lit(block_size)).cast("int")
-    # Joined on the group key: a hot group has a single row on the sizes side,
-    # so adaptive execution can split its skewed partition on the member side.
-    sized = keyed.join(sizes.filter(F.col("_n") >= 2).select(*group_cols, blocks.alias("_nb")),
-                       group_cols)
+    # Only groups larger than one block need a block count; there are at most
+    # rows / block_size of them.  They are broadcast while few enough, else
+    # joined by a shuffle in which adaptive execution splits a hot group.
+    hot = sizes.filter(F.col("_n") > block_size).select(*group_cols, blocks.alias("_nb"))
+    sized = keyed.join(sized_broadcast(hot, MAX_BROADCAST_GROUPS), group_cols, "left")
+    sized = sized.withColumn("_nb", F.coalesce(F.col("_nb"), F.lit(1)))
     block = F.pmod(F.xxhash64("_m"), F.col("_nb")).cast("int")
     with_block = sized.withColumn("_b", block)
     left = with_block.select(

@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType
 
 from markloom.functions import markdown as MD
 from markloom.functions import markup as M
+from markloom.functions.paths import without_last_suffix
 from markloom.operators import simplify as S
 from markloom.session import ship_package
 
@@ -115,6 +116,28 @@ def messy_markdown(pages: DataFrame, seed: int = 0, overrides: dict | None = Non
     return styled.withColumn("messy", _messy(F.col("html"), style))
 
 
+def messy_corpus(pages: DataFrame, seed: int = 0, overrides: dict | None = None) -> DataFrame:
+    """Every '.html' page, simplified output included, in its seeded style.
+
+    ``messy_path`` is where the text is stored: the page path with its last
+    suffix replaced by '.messy'.
+    """
+    html = S.page_rows(pages, include_simplified=True)
+    messy = messy_markdown(html, seed, overrides)
+    target = F.concat(without_last_suffix(F.col("path")), F.lit(".messy"))
+    return messy.select("path", target.alias("messy_path"), *STYLE_COLUMNS, "messy")
+
+
+def write_messy_corpus(corpus: DataFrame, out_dir: str) -> None:
+    """Store each page's messy text at its messy_path below ``out_dir``, from the executors."""
+    from markloom.sources.file_tree import write_file_tree
+
+    files = corpus.select(
+        F.col("messy_path").alias("path"), F.encode(F.col("messy"), "UTF-8").alias("content")
+    )
+    write_file_tree(files, out_dir)
+
+
 def html_to_markdown(pages: DataFrame) -> DataFrame:
     """Pages rendered as Markdown in the default style."""
     ship_package(pages.sparkSession)

@@ -50,6 +50,27 @@ def readme_quarantine(src: DataFrame) -> DataFrame:
     return X.readme_candidates(src).filter(F.col("reason").isNotNull()).drop("corpus_path")
 
 
+def readme_quarantine_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """README rows accepted by name and length that cannot be stored at a safe path.
+
+    One row per distinct (shard, row_idx), with the repository, the path and
+    the first reason that applies.
+    """
+    rows = readme_quarantine(source_rows(spark, base_dir, TEXT_TABLE))
+    return rows.select("shard", "row_idx", REPO, PATH, "reason").dropDuplicates(
+        ["shard", "row_idx"]
+    )
+
+
+README_QUARANTINE_SQL = (
+    README_CANDIDATES_SQL
+    + """
+select distinct shard, row_idx, max_stars_repo_name, max_stars_repo_path, reason
+from cand where reason is not null
+"""
+)
+
+
 def readme_name_profile_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Files, characters and repositories per lower-cased README file name."""
     corpus = extract_readme_corpus_query(spark, base_dir)

@@ -87,6 +87,25 @@ def markup_training_pairs_query(spark: SparkSession, base_dir: str, seed: int =
     return RD.markup_training_pairs(pages(spark, base_dir), seed)
 
 
+def messy_markdown_corpus_query(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
+    """Every '.html' page in its seeded messy style, with the '.messy' path it is stored at."""
+    return RD.messy_corpus(pages(spark, base_dir), seed)
+
+
+def run_messy_markdown_corpus(spark: SparkSession, base_dir: str, out_dir: str,
+                              seed: int = 0) -> DataFrame:
+    """Write every page's messy text at its messy_path below ``out_dir``; return the table.
+
+    The rendered table is stored once as Parquet beside the files, so pages
+    are rendered once and both the files and the returned table read it.
+    """
+    table_path = os.path.join(out_dir, "_messy.parquet")
+    RD.messy_corpus(pages(spark, base_dir), seed).write.mode("overwrite").parquet(table_path)
+    table = spark.read.parquet(table_path)
+    RD.write_messy_corpus(table, out_dir)
+    return table
+
+
 def run_markup_training_pairs(spark: SparkSession, base_dir: str, out_path: str | None = None,
                               seed: int = 0) -> DataFrame:
     """Write the training pairs as one Parquet table and return it as read back."""

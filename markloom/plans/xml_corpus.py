@@ -8,13 +8,16 @@ tables registered under those names; the tests compare the two.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markloom.operators import extract as X
 from markloom.functions.text import header_gate
 from markloom.plans.sql_common import CLASSIFIED, EXCLUSIONS, XML_CANDIDATES
-from markloom.session import read_table
+from markloom.session import read_table, shared_dir
+from markloom.sources.file_tree import read_file_tree, write_file_tree
 from markloom.sources.shards import PATH, REPO, load_exclusions, shards_below, with_row_identity
 
 SOURCE_TABLE = "repo_files"
@@ -139,6 +142,23 @@ where (d.shard, d.row_idx) <> (w.winner_shard, w.winner_row_idx)
 )
 
 
+def export_corpus(spark: SparkSession, base_dir: str, folder: str) -> None:
+    """Write the corpus and its JSON sidecars below ``folder`` as a directory tree.
+
+    Files are written by the executors; paths are xml/{family}/{root}/{repo}/{path}
+    and the same plus '.json'.
+    """
+    files = X.corpus_files(source_rows(spark, base_dir), exclusion_names(spark, base_dir))
+    write_file_tree(files, folder)
+
+
+def write_corpus_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the corpus to a fresh folder in the shared folder and read the whole tree back."""
+    folder = f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    export_corpus(spark, base_dir, folder)
+    return read_file_tree(spark, folder)
+
+
 def metadata_sidecars_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """JSON sidecar of each corpus document, its content field null."""
     return X.metadata_sidecars(source_rows(spark, base_dir), exclusion_names(spark, base_dir))
