@@ -90,3 +90,13 @@ def doctype_family(doctype: Column) -> Column:
 def valid_text(content: Column) -> Column:
     """Binary content as a string, with undecodable bytes replaced by U+FFFD."""
     return F.make_valid_utf8(content.cast("string"))
+
+
+def content_digest(content: Column) -> Column:
+    """SHA-256 of the content's bytes as 32 binary bytes.
+
+    Used wherever contents must compare exactly: no two different contents
+    are known to share a SHA-256 digest, unlike MD5, whose collisions are
+    published as files.  The fixed-size key is what crosses a shuffle.
+    """
+    return F.unhex(F.sha2(content, 256))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, LongType
 
-from markloom.functions.text import WS
+from markloom.functions.text import WS, content_digest
 from markloom.operators.pairs import pairs_within_groups
 from markloom.session import ensure_checkpoint_dir, ship_package
 
@@ -36,7 +36,7 @@ MAX_ROUNDS = 64
 def repository_edges(rows: DataFrame, repo: str = "max_stars_repo_name") -> DataFrame:
     """Distinct (digest, repo) pairs over rows with content and repository."""
     kept = rows.filter(F.col("content").isNotNull() & F.col(repo).isNotNull())
-    digest = F.concat(F.md5("content"), F.lit(":"), F.octet_length("content").cast("string"))
+    digest = content_digest(F.col("content"))
     return kept.select(digest.alias("digest"), F.col(repo).alias("repo")).distinct()
 
 
@@ -159,7 +159,7 @@ def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, key: str = "co
     ensure_checkpoint_dir(spark)
     ship_package(spark)
     base = (
-        docs.select(F.col(key).alias("path"), F.md5("content").alias("digest"),
+        docs.select(F.col(key).alias("path"), content_digest(F.col("content")).alias("digest"),
                     words(F.col("content")).alias("_w"))
         .filter(F.size("_w") >= SHINGLE_WORDS)
         .select("path", "digest", shingle_hashes(F.col("_w")).alias("sh"))

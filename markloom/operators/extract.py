@@ -15,7 +15,13 @@ from markloom.functions.paths import (
     join_path,
     quarantine_reason,
 )
-from markloom.functions.text import doctype_family, doctype_root, doctype_text, header_gate
+from markloom.functions.text import (
+    content_digest,
+    doctype_family,
+    doctype_root,
+    doctype_text,
+    header_gate,
+)
 from markloom.sources.shards import CONTENT, PATH, REPO, SOURCE_COLUMNS, require_columns
 
 # The exclusion list is broadcast only while it stays below this many names.
@@ -198,7 +204,7 @@ def overwritten_rows(src: DataFrame, names: DataFrame) -> DataFrame:
             "shard",
             "row_idx",
             F.octet_length(F.col(CONTENT)).alias("_len"),
-            F.sha2(F.col(CONTENT), 256).alias("_sha"),
+            content_digest(F.col(CONTENT)).alias("_sha"),
         )
         .dropDuplicates(["shard", "row_idx"])
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markloom.operators import extract as X
-from markloom.functions.text import header_gate
+from markloom.functions.text import content_digest, header_gate
 from markloom.plans.sql_common import CLASSIFIED, EXCLUSIONS, XML_CANDIDATES
 from markloom.session import read_table, shared_dir
 from markloom.sources.file_tree import read_file_tree, write_file_tree
@@ -336,7 +336,7 @@ from corpus group by all
 def cross_repo_copies_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """File contents found under two or more repositories.
 
-    Rows are grouped by a 128-bit digest of the content plus its length, so
+    Rows are grouped by the SHA-256 digest of the content plus its length, so
     the shuffle carries digests rather than whole files.
     """
     rows = (
@@ -347,7 +347,7 @@ def cross_repo_copies_query(spark: SparkSession, base_dir: str) -> DataFrame:
             "row_idx",
             "hexsha",
             REPO,
-            F.md5(F.col("content")).alias("_digest"),
+            content_digest(F.col("content")).alias("_digest"),
             F.octet_length("content").alias("_len"),
         )
         .dropDuplicates(["shard", "row_idx"])
