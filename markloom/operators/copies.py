@@ -28,11 +28,6 @@ from markloom.functions.text import WS, content_digest
 from markloom.operators.pairs import pairs_within_groups
 from markloom.session import ensure_checkpoint_dir, ship_package
 
-# Label propagation stops after this many rounds even if labels still move;
-# the diameter of copy graphs is small, so the bound is far from reached.
-MAX_ROUNDS = 64
-
-
 def repository_edges(rows: DataFrame, repo: str = "max_stars_repo_name") -> DataFrame:
     """Distinct (digest, repo) pairs over rows with content and repository."""
     kept = rows.filter(F.col("content").isNotNull() & F.col(repo).isNotNull())
@@ -44,14 +39,18 @@ def connected_repositories(edges: DataFrame) -> DataFrame:
     """(repo, cluster): the smallest repository name of each connected component.
 
     Every round gives each content the smallest label among its repositories,
-    then each repository the smallest label among its contents.  Labels only
-    decrease, so the loop ends when a round changes nothing.
+    then each repository the smallest label among its contents, and then
+    jumps: a repository takes its new label's stored label when smaller.
+    Labels are always names within the component and only decrease, so the
+    loop ends, with the component minimum, when a round changes nothing;
+    jumping makes long chains of forks settle in a number of rounds that
+    grows with the logarithm of the chain length, not the length.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     edges = edges.checkpoint(eager=True)
     labels = edges.select("repo").distinct().withColumn("label", F.col("repo")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
+    while True:
         by_digest = (
             edges.join(labels, "repo")
             .groupBy("digest")
@@ -62,13 +61,23 @@ def connected_repositories(edges: DataFrame) -> DataFrame:
             .groupBy("repo")
             .agg(F.min("dlabel").alias("new_label"))
         )
+        spread = labels.join(proposed, "repo", "left").select(
+            "repo", F.col("label").alias("old"),
+            F.least("label", F.coalesce("new_label", "label")).alias("label"),
+        )
+        # The jump reads the previous round's stored labels, so this round's
+        # joins run once.  A hot label has one row on the right; adaptive
+        # execution splits its many members on the left.
+        targets = labels.select(F.col("repo").alias("label"), F.col("label").alias("jumped"))
         updated = (
-            labels.join(proposed, "repo", "left")
+            spread.join(targets, "label", "left")
             .select(
                 "repo",
-                F.least("label", F.coalesce("new_label", "label")).alias("label"),
-                (F.coalesce(F.col("new_label") < F.col("label"), F.lit(False))).alias("_moved"),
+                F.least("label", F.coalesce("jumped", "label")).alias("label"),
+                "old",
             )
+            .withColumn("_moved", F.col("label") < F.col("old"))
+            .drop("old")
             .checkpoint(eager=True)
         )
         moved = updated.filter("_moved").limit(1).count()

@@ -115,3 +115,13 @@ def test_family_classifier_accuracy(spark, sf001):
     assert test.n > 20 and test.acc >= 0.95
     assert scored.count() == gated.count()
     assert scored.filter(~F.col("predicted").isin("dita", "docbook", "jats", "tei", "html")).count() == 0
+
+
+def test_copy_clusters_long_chain_converges(spark):
+    # Made-up chain of 150 repositories, each sharing one file with the next,
+    # longer than any fixed number of propagation rounds would cover.
+    names = [f"r{i:04d}" for i in range(150)][::-1]
+    rows = [(names[i], f"c{i}") for i in range(149)] + [(names[i + 1], f"c{i}") for i in range(149)]
+    df = spark.createDataFrame(rows, "max_stars_repo_name string, content string")
+    got = {tuple(r) for r in copy_clusters(df).collect()}
+    assert got == {(n, "r0000", 150) for n in names}
