@@ -57,29 +57,35 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers of the session's application.
 
     Arrow UDFs and the file-tree data source run module functions on the
-    executors.  The package is zipped once per application into the shared
-    folder and added with ``addPyFile``, so workers can import it whatever
-    their working directory or installed packages.
+    executors.  The package is zipped in memory once per application, written
+    to the shared folder and added with ``addPyFile``, so workers can import
+    it whatever their working directory or installed packages.
     """
+    import io
     import uuid
     import zipfile
 
+    from pyarrow import fs as pafs
+
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     package = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(shared_dir(spark), f"markloom-{uuid.uuid4().hex}.zip")
-    if "://" in target and not target.startswith("file:"):
-        staging = tempfile.mkdtemp(prefix="markloom-zip-")
-        local = os.path.join(staging, os.path.basename(target))
-    else:
-        local = target.removeprefix("file:")
-    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, dirs, files in os.walk(package):
             dirs[:] = [d for d in dirs if d != "__pycache__"]
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package)))
-    sc.addPyFile(local)
+    # Written straight to the shared folder, which every executor can read.
+    target = f"{shared_dir(spark)}/markloom-{uuid.uuid4().hex}.zip"
+    if "://" in target:
+        fs, path = pafs.FileSystem.from_uri(target)
+    else:
+        fs, path = pafs.LocalFileSystem(), target.removeprefix("file:")
+    with fs.open_output_stream(path) as out:
+        out.write(buffer.getvalue())
+    sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
