@@ -73,7 +73,7 @@ def family_predictions(gated: DataFrame) -> DataFrame:
             IDF(inputCol="_tf", outputCol="_features"),
             LogisticRegression(
                 featuresCol="_features", labelCol="_label", predictionCol="_pred",
-                maxIter=30, regParam=0.001, family="multinomial",
+                maxIter=15, regParam=0.001, family="multinomial",
             ),
         ]
     )
