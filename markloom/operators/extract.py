@@ -79,22 +79,29 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     return df
 
 
-def with_doctype(df: DataFrame) -> DataFrame:
-    """Add the DOCTYPE text, evaluated once per row.
+def with_doctype(df: DataFrame, only_if: Column | None = None) -> DataFrame:
+    """Add the DOCTYPE text, evaluated once per row (only where ``only_if`` holds, if given).
 
     The value comes out of a one-element ``inline``: a filter on a generated
     column stays above the generator, so the optimizer cannot copy the
     regular expression into every pushed-down predicate that uses it (family,
     root and path checks would otherwise each evaluate it again).
     """
-    doctype = F.struct(doctype_text(F.col(CONTENT)).alias("doctype"))
+    text = doctype_text(F.col(CONTENT))
+    if only_if is not None:
+        text = F.when(only_if, text)
+    doctype = F.struct(text.alias("doctype"))
     return df.select("*", F.inline(F.array(doctype)))
 
 
-def classify(df: DataFrame) -> DataFrame:
-    """Add passes_gate, doctype, root and family to every source row."""
+def classify(df: DataFrame, gated_only: bool = False) -> DataFrame:
+    """Add passes_gate, doctype, root and family to every source row.
+
+    With ``gated_only`` the DOCTYPE is read only from rows that pass the
+    gate (null elsewhere), for jobs that ignore the family of other rows.
+    """
     with_gate = df.withColumn("passes_gate", header_gate(F.col(CONTENT)))
-    typed = with_doctype(with_gate)
+    typed = with_doctype(with_gate, F.col("passes_gate") if gated_only else None)
     return typed.withColumn("root", doctype_root(F.col("doctype"))).withColumn(
         "family", doctype_family(F.col("doctype"))
     )
@@ -265,7 +272,7 @@ def source_stages(src: DataFrame, names: DataFrame) -> DataFrame:
     superseded.  Content is dropped before the shuffles.
     """
     require_columns(src, SOURCE_COLUMNS)
-    narrow = classify(src).select(
+    narrow = classify(src, gated_only=True).select(
         "shard", "row_idx", "passes_gate", "family", "root", PATH, REPO
     )
     distinct_rows = narrow.dropDuplicates(["shard", "row_idx"])
