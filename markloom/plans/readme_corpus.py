@@ -45,6 +45,11 @@ from readmes
 )
 
 
+def readme_sidecars_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """JSON sidecar of each README corpus file: its source row, content present but null."""
+    return X.readme_sidecars(source_rows(spark, base_dir, TEXT_TABLE))
+
+
 def readme_quarantine(src: DataFrame) -> DataFrame:
     """README rows that cannot be stored safely, with their reason and source row."""
     return X.readme_candidates(src).filter(F.col("reason").isNotNull()).drop("corpus_path")
