@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from markloom.operators import render as RD
+from markloom.operators.extract import spread_if_narrow
 from markloom.operators import simplify as S
 from markloom.session import read_table, shared_dir
 
@@ -21,12 +22,11 @@ PAGES_TABLE = "web_docs"
 def pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The page table, spread so that parsing runs on every core.
 
-    A Parquet row group is read by one task; without a round-robin spread
-    every page of a large row group would be parsed by that single task.
+    A Parquet row group is read by one task, so a table of a few large files
+    is spread round-robin before parsing; a table that already yields a
+    partition per core is read as it is, without shuffling every page.
     """
-    df = read_table(spark, base_dir, PAGES_TABLE)
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    return df.repartition(parts)
+    return spread_if_narrow(read_table(spark, base_dir, PAGES_TABLE))
 
 
 def prune_html_query(spark: SparkSession, base_dir: str) -> DataFrame:
