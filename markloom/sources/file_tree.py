@@ -2,8 +2,10 @@
 
 Spark's ``binaryFile`` source skips empty files and names starting with '.'
 or '_' (so ``.github/`` and quarantine folders vanish) and fails on names
-with ':'.  This Python data source lists the whole tree and reads every file;
-its writer stores one file per row from the executors.  Both go through
+with ':'.  ``read_file_tree`` lists the tree level by level on the executors
+and reads every file there; the Python data source (``markloom_files``)
+writes one file per row from the executors, and its reader, which lists the
+tree on the driver, suits trees whose listing fits there.  All go through
 ``pyarrow.fs``, so the folder may be local, HDFS or an object store.
 
 Table schema: ``path`` (relative, '/'-separated), ``length`` (bytes),
@@ -140,7 +142,109 @@ def write_file_tree(files: DataFrame, folder: str) -> None:
     files.select("path", "content").write.format(FORMAT).mode("append").save(folder)
 
 
+LISTING_SCHEMA = "kind string, path string, length bigint"
+
+# A read batch holds files up to about this many bytes.
+READ_BATCH_BYTES = 64 * 1024 * 1024
+
+
+def _directory_lister(root: str):
+    """mapInPandas function: the entries of each listed directory, one level deep."""
+
+    def list_directories(batches):
+        import pandas as pd
+        from pyarrow import fs as pafs
+
+        fs, base = _filesystem(root)
+        base = base.rstrip("/")
+        for batch in batches:
+            kinds, paths, sizes = [], [], []
+            for rel in batch["dir"]:
+                where = f"{base}/{rel}" if rel else base
+                for info in fs.get_file_info(pafs.FileSelector(where, recursive=False)):
+                    name = info.path[len(base) + 1:]
+                    if info.type == pafs.FileType.Directory:
+                        kinds.append("d")
+                        paths.append(name)
+                        sizes.append(None)
+                    elif info.type == pafs.FileType.File:
+                        kinds.append("f")
+                        paths.append(name)
+                        sizes.append(info.size or 0)
+            yield pd.DataFrame(
+                {"kind": kinds, "path": paths, "length": pd.array(sizes, dtype="Int64")}
+            )
+
+    return list_directories
+
+
+def _file_reader(root: str):
+    """mapInPandas function: (path, length) rows to (path, length, content), in bounded batches."""
+
+    def read_files(batches):
+        import pandas as pd
+
+        fs, base = _filesystem(root)
+        base = base.rstrip("/")
+        for batch in batches:
+            names, lengths, contents, held = [], [], [], 0
+            for name in batch["path"]:
+                with fs.open_input_stream(f"{base}/{name}") as f:
+                    data = bytes(f.read())
+                names.append(name)
+                lengths.append(len(data))
+                contents.append(data)
+                held += len(data)
+                if held >= READ_BATCH_BYTES:
+                    yield pd.DataFrame({"path": names, "length": lengths, "content": contents})
+                    names, lengths, contents, held = [], [], [], 0
+            if names:
+                yield pd.DataFrame({"path": names, "length": lengths, "content": contents})
+
+    return read_files
+
+
+def list_file_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, length) of every file below ``folder``, listed by the executors.
+
+    The tree is walked one level per job: each directory of the current level
+    is listed by some task, the files found are kept and the subdirectories
+    form the next level.  Each level is checkpointed, so the driver only ever
+    holds a row count, never the listing.
+    """
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    from markloom.session import ensure_checkpoint_dir, ship_package
+
+    ensure_checkpoint_dir(spark)
+    ship_package(spark)
+    width = spark.sparkContext.defaultParallelism
+    frontier = spark.createDataFrame([("",)], "dir string")
+    levels = []
+    while True:
+        listed = (
+            frontier.repartition(width)
+            .mapInPandas(_directory_lister(folder), LISTING_SCHEMA)
+            .checkpoint(eager=True)
+        )
+        levels.append(listed.filter(F.col("kind") == "f").select("path", "length"))
+        frontier = listed.filter(F.col("kind") == "d").select(F.col("path").alias("dir"))
+        if frontier.limit(1).count() == 0:
+            break
+    return reduce(lambda a, b: a.unionByName(b), levels)
+
+
 def read_file_tree(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below ``folder``: hidden, underscore and empty files included."""
-    register(spark)
-    return spark.read.format(FORMAT).load(folder)
+    """Every file below ``folder``: hidden, underscore and empty files included.
+
+    Listing and reading both run on the executors; read tasks get about
+    ``TARGET_SPLIT_BYTES`` of files each.
+    """
+    from pyspark.sql import functions as F
+
+    files = list_file_tree(spark, folder)
+    total = files.agg(F.sum("length")).first()[0] or 0
+    parts = max(spark.sparkContext.defaultParallelism, -(-total // TARGET_SPLIT_BYTES))
+    return files.repartition(parts).mapInPandas(_file_reader(folder), SCHEMA)

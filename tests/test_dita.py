@@ -185,7 +185,7 @@ def test_file_tree_round_trip(spark, odd_dir):
 
 
 def test_file_tree_keeps_names_spark_skips(spark, scratch_dir):
-    from markloom.sources.file_tree import read_file_tree, write_file_tree
+    from markloom.sources.file_tree import FORMAT, list_file_tree, read_file_tree, write_file_tree
 
     # Made-up files with names and contents that the binaryFile source drops.
     rows = [
@@ -200,6 +200,10 @@ def test_file_tree_keeps_names_spark_skips(spark, scratch_dir):
     write_file_tree(files, folder)
     got = {r.path: (r.length, bytes(r.content)) for r in read_file_tree(spark, folder).collect()}
     assert got == {p: (len(c), c) for p, c in rows}
+    source = spark.read.format(FORMAT).load(folder).collect()
+    assert {r.path: (r.length, bytes(r.content)) for r in source} == got
+    listing = {r.path: r.length for r in list_file_tree(spark, folder).collect()}
+    assert listing == {p: len(c) for p, c in rows}
 
 
 def test_corpus_wellformedness_counts(spark, sf001):
