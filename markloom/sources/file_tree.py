@@ -2,7 +2,7 @@
 
 Spark's ``binaryFile`` source skips empty files and names starting with '.'
 or '_' (so ``.github/`` and quarantine folders vanish) and fails on names
-with ':'.  ``read_file_tree`` lists the tree level by level on the executors
+with ':'.  ``read_file_tree`` lists the tree in rounds on the executors
 and reads every file there; the Python data source (``markloom_files``)
 writes one file per row from the executors, and its reader, which lists the
 tree on the driver, suits trees whose listing fits there.  All go through
@@ -144,14 +144,24 @@ def write_file_tree(files: DataFrame, folder: str) -> None:
 
 LISTING_SCHEMA = "kind string, path string, length bigint"
 
+# A listing task walks its subtrees until it has seen this many entries.
+LIST_BUDGET = 100_000
+
 # A read batch holds files up to about this many bytes.
 READ_BATCH_BYTES = 64 * 1024 * 1024
 
 
-def _directory_lister(root: str):
-    """mapInPandas function: the entries of each listed directory, one level deep."""
+def _directory_lister(root: str, budget: int):
+    """mapInPandas function: files below each given directory, and directories left to list.
+
+    A task walks the subtrees of its directories breadth-first until it has
+    listed ``budget`` entries; directories it has not reached are returned
+    for the next level, so small trees take one pass and large ones fan out.
+    """
 
     def list_directories(batches):
+        from collections import deque
+
         import pandas as pd
         from pyarrow import fs as pafs
 
@@ -159,18 +169,23 @@ def _directory_lister(root: str):
         base = base.rstrip("/")
         for batch in batches:
             kinds, paths, sizes = [], [], []
-            for rel in batch["dir"]:
+            queue, seen = deque(batch["dir"]), 0
+            while queue and seen < budget:
+                rel = queue.popleft()
                 where = f"{base}/{rel}" if rel else base
                 for info in fs.get_file_info(pafs.FileSelector(where, recursive=False)):
+                    seen += 1
                     name = info.path[len(base) + 1:]
                     if info.type == pafs.FileType.Directory:
-                        kinds.append("d")
-                        paths.append(name)
-                        sizes.append(None)
+                        queue.append(name)
                     elif info.type == pafs.FileType.File:
                         kinds.append("f")
                         paths.append(name)
                         sizes.append(info.size or 0)
+            for rel in queue:
+                kinds.append("d")
+                paths.append(rel)
+                sizes.append(None)
             yield pd.DataFrame(
                 {"kind": kinds, "path": paths, "length": pd.array(sizes, dtype="Int64")}
             )
@@ -204,13 +219,14 @@ def _file_reader(root: str):
     return read_files
 
 
-def list_file_tree(spark: SparkSession, folder: str) -> DataFrame:
+def list_file_tree(spark: SparkSession, folder: str, budget: int = LIST_BUDGET) -> DataFrame:
     """(path, length) of every file below ``folder``, listed by the executors.
 
-    The tree is walked one level per job: each directory of the current level
-    is listed by some task, the files found are kept and the subdirectories
-    form the next level.  Each level is checkpointed, so the driver only ever
-    holds a row count, never the listing.
+    The tree is walked in rounds: each directory of the current round is
+    walked by some task up to a budget of entries, the files found are kept
+    and the directories not reached form the next round.  Each round is
+    checkpointed, so the driver only ever holds a row count, never the
+    listing.
     """
     from functools import reduce
 
@@ -222,18 +238,18 @@ def list_file_tree(spark: SparkSession, folder: str) -> DataFrame:
     ship_package(spark)
     width = spark.sparkContext.defaultParallelism
     frontier = spark.createDataFrame([("",)], "dir string")
-    levels = []
+    rounds = []
     while True:
         listed = (
             frontier.repartition(width)
-            .mapInPandas(_directory_lister(folder), LISTING_SCHEMA)
+            .mapInPandas(_directory_lister(folder, budget), LISTING_SCHEMA)
             .checkpoint(eager=True)
         )
-        levels.append(listed.filter(F.col("kind") == "f").select("path", "length"))
+        rounds.append(listed.filter(F.col("kind") == "f").select("path", "length"))
         frontier = listed.filter(F.col("kind") == "d").select(F.col("path").alias("dir"))
         if frontier.limit(1).count() == 0:
             break
-    return reduce(lambda a, b: a.unionByName(b), levels)
+    return reduce(lambda a, b: a.unionByName(b), rounds)
 
 
 def read_file_tree(spark: SparkSession, folder: str) -> DataFrame:

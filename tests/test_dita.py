@@ -204,6 +204,9 @@ def test_file_tree_keeps_names_spark_skips(spark, scratch_dir):
     assert {r.path: (r.length, bytes(r.content)) for r in source} == got
     listing = {r.path: r.length for r in list_file_tree(spark, folder).collect()}
     assert listing == {p: len(c) for p, c in rows}
+    # A budget of two entries per task forces the walk over several rounds.
+    small = {r.path: r.length for r in list_file_tree(spark, folder, budget=2).collect()}
+    assert small == listing
 
 
 def test_corpus_wellformedness_counts(spark, sf001):
