@@ -9,6 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Settings these jobs are planned around on a large cluster.  Hot keys are
+# left to adaptive skew-join splitting where a join is the natural plan;
+# stream deduplication keeps every seen path, so its state lives in RocksDB;
+# input splits of 256 MiB keep scan tasks few without starving the cores.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def with_recommended_settings(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Apply ``RECOMMENDED_SETTINGS`` to a session builder; the caller's own settings come after."""
+    for key, value in RECOMMENDED_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder that holds one Parquet dataset per table."""
