@@ -12,8 +12,10 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Settings these jobs are planned around on a large cluster.  Hot keys are
 # left to adaptive skew-join splitting where a join is the natural plan;
 # stream deduplication keeps every seen path, so its state lives in RocksDB;
-# input splits of 256 MiB keep scan tasks few without starving the cores.
+# input splits of 256 MiB keep scan tasks few without starving the cores;
+# Arrow batches of 1000 documents bound what a Python worker holds at once.
 RECOMMENDED_SETTINGS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

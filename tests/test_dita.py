@@ -215,3 +215,16 @@ def test_corpus_wellformedness_counts(spark, sf001):
     for r in rows:
         assert r.documents == r.well_formed + r.broken
     assert sum(r.broken for r in rows) > 0
+
+
+def test_oversized_documents_become_size_errors(spark):
+    from markloom.operators import convert as CV
+
+    # Made-up topics: one under the cap, one over it.
+    small = b'<?xml version="1.0"?><topic id="t"><title>T</title><body><p>x</p></body></topic>'
+    large = small.replace(b"<p>x</p>", b"<p>" + b"y" * 400 + b"</p>")
+    files = spark.createDataFrame([("a.dita", small), ("b.dita", large)], "path string, content binary")
+    got = {r.path: r.c for r in CV.converted(files, max_bytes=300).collect()}
+    assert got["a.dita"].parse_ok and not got["a.dita"].errors
+    assert got["b.dita"].parse_ok is False
+    assert got["b.dita"].errors == ["size: larger than 300 bytes"]
