@@ -159,23 +159,40 @@ def simplify_html(pages: DataFrame, rules: Rules = Rules()) -> DataFrame:
     )
 
 
-def simplification_check(pages: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def preserved_flag(strict: bool = False) -> Column:
+    """Whether the second pass removed no text; with ``strict`` a page that lost text fails the job.
+
+    The failure is raised inside the kept column itself, so the optimizer
+    cannot prune the check away.
+    """
+    kept = F.col("s.removed_text") == F.lit("")
+    if not strict:
+        return kept
+    message = F.concat(
+        F.lit("simplification removed text from "), F.col("path"), F.lit(": "),
+        F.col("s.removed_text"),
+    )
+    return F.when(kept, F.lit(True)).otherwise(F.raise_error(message))
+
+
+def simplification_check(pages: DataFrame, rules: Rules = Rules(), strict: bool = False) -> DataFrame:
+    """Per page: whether the second pass kept all text, and the text it removed."""
     s = simplified_pages(pages, rules)
     return s.select(
         "path",
-        (F.col("s.removed_text") == F.lit("")).alias("preserved"),
+        preserved_flag(strict).alias("preserved"),
         F.col("s.removed_text").alias("removed_text"),
     )
 
 
-def simplify_html_corpus(pages: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def simplify_html_corpus(pages: DataFrame, rules: Rules = Rules(), strict: bool = False) -> DataFrame:
     """Simplified page, output path, preservation flag and leftover names per page."""
     s = simplified_pages(pages, rules)
     return s.select(
         "path",
         simplified_path(F.col("path")).alias("out_path"),
         F.col("s.simplified").alias("simplified"),
-        (F.col("s.removed_text") == F.lit("")).alias("preserved"),
+        preserved_flag(strict).alias("preserved"),
         F.col("s.elements").alias("elements"),
         without_known(F.col("s.attributes")).alias("attributes"),
     )

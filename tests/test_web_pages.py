@@ -176,3 +176,18 @@ def test_markdown_styles():
     assert "# Top #" in md and "- a" in md and "__BOLD__ _em_ [u](u)" in md
     assert "x_y" in md and "H~2~O" in md and "> >> q" in md
     assert MD.render(tree, {"heading_style": "SETEXT"}).startswith("# Top")
+
+
+def test_strict_check_fails_on_lost_text(spark):
+    # Made-up pages: the second one keeps text inside a deleted 'map' element.
+    pages = spark.createDataFrame(
+        [("ok.html", "<p>a<br>b</p>"), ("lost.html", "<p>a<map>gone</map></p>")],
+        "path string, html string",
+    )
+    rows = {r.path: r for r in S.simplification_check(pages).collect()}
+    assert rows["ok.html"].preserved and not rows["lost.html"].preserved
+    assert rows["lost.html"].removed_text == "gone"
+    with pytest.raises(Exception, match="lost.html"):
+        S.simplification_check(pages, strict=True).collect()
+    only_ok = pages.filter("path = 'ok.html'")
+    assert S.simplify_html_corpus(only_ok, strict=True).first().preserved
