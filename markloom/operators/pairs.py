@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markloom.operators.extract import sized_broadcast
+from markloom.session import ensure_checkpoint_dir
 
 # Members per block of a group; a block pair yields at most this squared.
 BLOCK_SIZE = 1024
@@ -45,7 +46,14 @@ def pairs_within_groups(members: DataFrame, group_cols: list[str], member: str,
     # Only groups larger than one block need a block count; there are at most
     # rows / block_size of them.  They are broadcast while few enough, else
     # joined by a shuffle in which adaptive execution splits a hot group.
-    hot = sizes.filter(F.col("_n") > block_size).select(*group_cols, blocks.alias("_nb"))
+    # Stored once: the size check and the join then read the same small result
+    # instead of aggregating every member twice.
+    ensure_checkpoint_dir(members.sparkSession)
+    hot = (
+        sizes.filter(F.col("_n") > block_size)
+        .select(*group_cols, blocks.alias("_nb"))
+        .checkpoint(eager=True)
+    )
     sized = keyed.join(sized_broadcast(hot, MAX_BROADCAST_GROUPS), group_cols, "left")
     sized = sized.withColumn("_nb", F.coalesce(F.col("_nb"), F.lit(1)))
     block = F.pmod(F.xxhash64("_m"), F.col("_nb")).cast("int")
