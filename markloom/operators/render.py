@@ -98,6 +98,9 @@ def _style_of(row) -> dict:
 def _messy(html: pd.Series, style: pd.DataFrame) -> pd.Series:
     out = []
     for text, (_, row) in zip(html, style.iterrows()):
+        if text is None:
+            out.append(None)
+            continue
         tree = M.parse_html(text)
         out.append(MD.render(tree, _style_of(row), MESSY_SKIPPED).strip())
     return pd.Series(out)
@@ -105,7 +108,7 @@ def _messy(html: pd.Series, style: pd.DataFrame) -> pd.Series:
 
 @pandas_udf(StringType())
 def _default_markdown(html: pd.Series) -> pd.Series:
-    return pd.Series([MD.render(M.parse_html(h)) for h in html])
+    return pd.Series([None if h is None else MD.render(M.parse_html(h)) for h in html])
 
 
 def messy_markdown(pages: DataFrame, seed: int = 0, overrides: dict | None = None) -> DataFrame:
@@ -113,7 +116,7 @@ def messy_markdown(pages: DataFrame, seed: int = 0, overrides: dict | None = Non
     ship_package(pages.sparkSession)
     styled = pages.select("path", "html", *style_columns(F.col("path"), seed, overrides))
     style = F.struct(*[F.col(c) for c in STYLE_COLUMNS])
-    return styled.withColumn("messy", _messy(F.col("html"), style))
+    return styled.withColumn("messy", _messy(S.capped_page(F.col("html")), style))
 
 
 def messy_corpus(pages: DataFrame, seed: int = 0, overrides: dict | None = None) -> DataFrame:
@@ -132,7 +135,7 @@ def write_messy_corpus(corpus: DataFrame, out_dir: str) -> None:
     """Store each page's messy text at its messy_path below ``out_dir``, from the executors."""
     from markloom.sources.file_tree import write_file_tree
 
-    files = corpus.select(
+    files = corpus.filter(F.col("messy").isNotNull()).select(
         F.col("messy_path").alias("path"), F.encode(F.col("messy"), "UTF-8").alias("content")
     )
     write_file_tree(files, out_dir)
@@ -141,14 +144,15 @@ def write_messy_corpus(corpus: DataFrame, out_dir: str) -> None:
 def html_to_markdown(pages: DataFrame) -> DataFrame:
     """Pages rendered as Markdown in the default style."""
     ship_package(pages.sparkSession)
-    return S.page_rows(pages).select("path", _default_markdown(F.col("html")).alias("markdown"))
+    rows = S.page_rows(pages)
+    return rows.select("path", _default_markdown(S.capped_page(F.col("html"))).alias("markdown"))
 
 
 def markup_training_pairs(pages: DataFrame, seed: int = 0) -> DataFrame:
     """(messy Markdown, simplified HTML) of each page, with its preservation flag."""
     rows = S.page_rows(pages)
     messy = messy_markdown(rows, seed)
-    products = messy.withColumn("s", S.simplification_udf()(F.col("html")))
+    products = messy.withColumn("s", S.simplification_udf()(S.capped_page(F.col("html"))))
     return products.select(
         "path",
         "messy",

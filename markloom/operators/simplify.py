@@ -99,7 +99,7 @@ def simplification_udf(rules: Rules = Rules()):
 
     @pandas_udf(RESULT_TYPE)
     def run(html: pd.Series) -> pd.DataFrame:
-        rows = [simplify_page(h, rules) for h in html]
+        rows = [_SKIPPED if h is None else simplify_page(h, rules) for h in html]
         return pd.DataFrame(rows, columns=list(_FIELDS))
 
     return run.asNondeterministic()
@@ -110,6 +110,26 @@ _FIELDS = (
     "attributes", "removed_text",
 )
 
+# Result of a page held back by ``capped_page``: nothing produced, nothing checked.
+_SKIPPED = {
+    "pruned": None, "pruned_elements": [], "pruned_attributes": [], "simplified": None,
+    "elements": [], "attributes": [], "removed_text": None,
+}
+
+# Pages larger than this many bytes are not parsed, so one huge page cannot
+# exhaust a Python worker or an Arrow batch; their products are null.
+MAX_PAGE_BYTES = 64 * 1024 * 1024
+
+
+def capped_page(html: Column, max_bytes: int | None = None) -> Column:
+    """The page, or null when it is larger than ``max_bytes`` (default ``MAX_PAGE_BYTES``).
+
+    Applied to the input of a Python call: a condition around the call would
+    still send every page to Python.
+    """
+    limit = MAX_PAGE_BYTES if max_bytes is None else max_bytes
+    return F.when(F.octet_length(html) <= limit, html)
+
 
 def page_rows(pages: DataFrame, include_simplified: bool = False) -> DataFrame:
     """Pages to simplify: '.html' paths, by default without earlier '.simplified.html' output."""
@@ -123,7 +143,8 @@ def page_rows(pages: DataFrame, include_simplified: bool = False) -> DataFrame:
 def simplified_pages(pages: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """path plus the struct column ``s`` holding every simplification product."""
     ship_package(pages.sparkSession)
-    return page_rows(pages).select("path", simplification_udf(rules)(F.col("html")).alias("s"))
+    udf = simplification_udf(rules)
+    return page_rows(pages).select("path", udf(capped_page(F.col("html"))).alias("s"))
 
 
 def without_known(attributes: Column, known=KNOWN_ATTRIBUTES) -> Column:
@@ -168,9 +189,12 @@ def preserved_flag(strict: bool = False) -> Column:
     kept = F.col("s.removed_text") == F.lit("")
     if not strict:
         return kept
-    message = F.concat(
-        F.lit("simplification removed text from "), F.col("path"), F.lit(": "),
-        F.col("s.removed_text"),
+    message = F.coalesce(
+        F.concat(
+            F.lit("simplification removed text from "), F.col("path"), F.lit(": "),
+            F.col("s.removed_text"),
+        ),
+        F.concat(F.lit("page too large to simplify: "), F.col("path")),
     )
     return F.when(kept, F.lit(True)).otherwise(F.raise_error(message))
 
@@ -238,7 +262,7 @@ def write_simplified(corpus: DataFrame, out_dir: str) -> None:
     """Store each simplified page at its out_path below ``out_dir``, as a table of files."""
     from markloom.sources.file_tree import write_file_tree
 
-    files = corpus.select(
+    files = corpus.filter(F.col("simplified").isNotNull()).select(
         F.col("out_path").alias("path"), F.encode(F.col("simplified"), "UTF-8").alias("content")
     )
     write_file_tree(files, out_dir)

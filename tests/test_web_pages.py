@@ -191,3 +191,23 @@ def test_strict_check_fails_on_lost_text(spark):
         S.simplification_check(pages, strict=True).collect()
     only_ok = pages.filter("path = 'ok.html'")
     assert S.simplify_html_corpus(only_ok, strict=True).first().preserved
+
+
+def test_oversized_pages_are_not_parsed(spark, monkeypatch):
+    from markloom.operators import render as RD
+
+    monkeypatch.setattr(S, "MAX_PAGE_BYTES", 40)
+    # Made-up pages: one below the lowered limit, one above it.
+    pages = spark.createDataFrame(
+        [("small.html", "<p>a</p>"), ("big.html", "<div><p>" + "b" * 60 + "</p></div>")],
+        "path string, html string",
+    )
+    rows = {r.path: r for r in S.simplify_html_corpus(pages).collect()}
+    assert rows["small.html"].simplified == "<p>a</p>" and rows["small.html"].preserved
+    assert rows["big.html"].simplified is None and rows["big.html"].preserved is None
+    md = {r.path: r.markdown for r in RD.html_to_markdown(pages).collect()}
+    assert md["big.html"] is None and md["small.html"]
+    messy = {r.path: r.messy for r in RD.messy_corpus(pages).collect()}
+    assert messy["big.html"] is None and messy["small.html"]
+    with pytest.raises(Exception, match="too large"):
+        S.simplification_check(pages, strict=True).collect()
