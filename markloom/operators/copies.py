@@ -3,7 +3,8 @@ near-duplicate document pairs.
 
 Both reduce content to fixed-size digests before any shuffle.  Clusters are
 connected components found by iterative min-label propagation over the
-bipartite (content, repository) graph; each round is two partial
+bipartite (content, repository) graph, restricted to contents that two or
+more repositories share; each round is two partial
 aggregations and a join, and the labels are checkpointed to the shared folder
 so lineage stays short and a lost executor only redoes one round.
 
@@ -88,8 +89,23 @@ def connected_repositories(edges: DataFrame) -> DataFrame:
 
 
 def copy_clusters(rows: DataFrame, repo: str = "max_stars_repo_name") -> DataFrame:
-    """One row per repository: its cluster (smallest member name) and cluster size."""
-    clusters = connected_repositories(repository_edges(rows, repo))
+    """One row per repository: its cluster (smallest member name) and cluster size.
+
+    Only contents held by two or more repositories can link anything, so the
+    iterated graph keeps just those edges; most files belong to one
+    repository, and their repositories, if linked by nothing else, are
+    clusters of one without entering the loop.
+    """
+    spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    edges = repository_edges(rows, repo).checkpoint(eager=True)
+    shared = (
+        edges.groupBy("digest").agg(F.count("*").alias("_n")).filter(F.col("_n") >= 2).select("digest")
+    )
+    linked = connected_repositories(edges.join(shared, "digest", "left_semi"))
+    clusters = edges.select("repo").distinct().join(linked, "repo", "left").select(
+        "repo", F.coalesce(F.col("cluster"), F.col("repo")).alias("cluster")
+    )
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("size"))
     return clusters.join(sizes, "cluster").select(
         F.col("repo").alias(repo), "cluster", "size"
