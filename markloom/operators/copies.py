@@ -5,8 +5,9 @@ Both reduce content to fixed-size digests before any shuffle.  Clusters are
 connected components found by iterative min-label propagation over the
 bipartite (content, repository) graph, restricted to contents that two or
 more repositories share; each round is two partial
-aggregations and a join, and the labels are checkpointed to the shared folder
-so lineage stays short and a lost executor only redoes one round.
+aggregations and two joins (propagation, then a jump to the label's own
+label), and the labels are checkpointed to the shared folder so lineage
+stays short and a lost executor only redoes one round.
 
 Near duplicates use MinHash with banding: documents are first collapsed to
 distinct contents, each band of the signature is a bucket key, candidate
