@@ -6,6 +6,7 @@ import pytest
 from markloom.functions import dita as D
 from markloom.functions import markup as M
 from markloom.plans import dita_corpus as Q
+from markloom.plans import xml_corpus as Q_X
 from tests.conftest import data_root
 
 NS = 'xmlns:d="http://dita.oasis-open.org/architecture/2005/"'
@@ -228,3 +229,39 @@ def test_oversized_documents_become_size_errors(spark):
     assert got["a.dita"].parse_ok and not got["a.dita"].errors
     assert got["b.dita"].parse_ok is False
     assert got["b.dita"].errors == ["size: larger than 300 bytes"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_wellformed_check_agrees_with_full_parse(spark, folder):
+    from collections import Counter
+
+    base = os.path.join(data_root(), folder)
+    docs = Q_X.extract_xml_corpus_query(spark, base).select("family", "root", "content").collect()
+    want = Counter()
+    for d in docs:
+        data = d.content.encode("utf-8")
+        ok = D.parse_xml(data)[0] is not None
+        assert D.is_well_formed(data) == ok
+        want[(d.family, d.root, ok)] += 1
+    got = Counter()
+    for r in Q.corpus_wellformedness_query(spark, base).collect():
+        got[(r.family, r.root, True)] += r.well_formed
+        got[(r.family, r.root, False)] += r.broken
+    assert +got == +want
+
+
+def test_wellformed_check_edge_cases():
+    # Made-up documents, some deliberately broken.
+    cases = [
+        b"<a>&undeclared;</a>",
+        b'<!DOCTYPE a [<!ENTITY e "x">]><a>&e;</a>',
+        b"<a><b></a>",
+        b"<a>",
+        b"",
+        b"   ",
+        b"\xff\xfe<a/>",
+        b"<a/><b/>",
+        b'<!DOCTYPE topic PUBLIC "-//OASIS//DTD DITA Topic//EN" "topic.dtd"><topic/>',
+    ]
+    for data in cases:
+        assert D.is_well_formed(data) == (D.parse_xml(data)[0] is not None), data
