@@ -200,12 +200,20 @@ def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, key: str = "co
         .select(F.col("a").alias("da"), F.col("b").alias("db"))
         .distinct()
     )
+    # The Jaccard index is at most the ratio of the smaller set to the larger,
+    # so candidates whose shingle counts differ too much are dropped exactly,
+    # before the join that brings in the shingle arrays themselves.
+    counts = distinct_docs.select("digest", F.size("sh").alias("n"))
+    na = counts.select(F.col("digest").alias("da"), F.col("n").alias("na"))
+    nb = counts.select(F.col("digest").alias("db"), F.col("n").alias("nb"))
+    ratio = F.least("na", "nb") / F.greatest("na", "nb")
+    plausible = candidates.join(na, "da").join(nb, "db").filter(ratio >= threshold).select("da", "db")
     sa = distinct_docs.select(F.col("digest").alias("da"), F.col("sh").alias("sha"))
     sb = distinct_docs.select(F.col("digest").alias("db"), F.col("sh").alias("shb"))
     inter = F.size(F.array_intersect("sha", "shb"))
     jaccard = inter / (F.size("sha") + F.size("shb") - inter)
     similar = (
-        candidates.join(sa, "da").join(sb, "db")
+        plausible.join(sa, "da").join(sb, "db")
         .select("da", "db", jaccard.cast("double").alias("similarity"))
         .filter(F.col("similarity") >= threshold)
     )
