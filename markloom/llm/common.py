@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,3 +49,21 @@ def map_batches(
 def texts(batch: pa.RecordBatch, name: str = "text") -> list[str]:
     """The texts of a batch, null as empty."""
     return [t or "" for t in batch.column(name).to_pylist()]
+
+
+def outside(spans: Iterable[tuple], taken: Iterable[tuple]) -> list[tuple]:
+    """The (kind, start, end) of ``spans`` that overlap none of ``taken``."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for _, start, end in sorted(taken, key=lambda s: s[1]):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    free = []
+    for span in spans:
+        before = bisect_right(starts, span[2] - 1) - 1
+        if before < 0 or ends[before] <= span[1]:
+            free.append(span)
+    return free
