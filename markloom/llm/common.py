@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from markloom.session import ensure_checkpoint_dir, ship_package
 
+SLICE_BYTES = 4_000_000
+
 
 def prepare(spark: SparkSession) -> None:
     """Set the shared checkpoint folder and make this package importable on executors."""
@@ -27,10 +29,11 @@ def in_fold(key: Column, folds: int, fold: int) -> Column:
 def map_batches(
     df: DataFrame, fn: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch | None]], schema: str
 ) -> DataFrame:
-    """Run ``fn()`` once per task and its result on every Arrow batch of ``df``.
+    """Run ``fn()`` once per task and its result on the Arrow batches of ``df``.
 
     ``fn`` builds what a task needs (tables, automata) and returns the function
-    that turns one batch into one batch.
+    that turns one batch into one batch.  Batches are cut to about SLICE_BYTES,
+    so what a task holds does not depend on how long the texts are.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,9 +42,11 @@ def map_batches(
             if batch.num_rows == 0:
                 continue
             step = step or fn()
-            out = step(batch)
-            if out is not None and out.num_rows:
-                yield out
+            rows = max(1, int(batch.num_rows * SLICE_BYTES / max(1, batch.nbytes)))
+            for at in range(0, batch.num_rows, rows):
+                out = step(batch.slice(at, rows))
+                if out is not None and out.num_rows:
+                    yield out
 
     return df.mapInArrow(run, schema)
 
