@@ -74,10 +74,13 @@ class WordSubwords:
 
         Text i has ``ids[bounds[i]:bounds[i + 1]]``; a null text has none.
         """
+        lists = pc.split_pattern(pc.fill_null(texts, ""), " ")
+        return self.encode_words(lists.flatten().dictionary_encode(), lists.offsets.to_numpy() - lists.offsets[0].as_py())
+
+    def encode_words(self, words: pa.DictionaryArray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for texts split at white space; text i has the words from ``first[i]`` to ``first[i + 1]``."""
         if len(self._known) > REMEMBERED:
             self._known = {"": b""}
-        lists = pc.split_pattern(pc.fill_null(texts, ""), " ")
-        words = lists.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
         self._learn([c for c in distinct if c not in self._known])
         coded = [self._known[c] for c in distinct]
@@ -88,5 +91,4 @@ class WordSubwords:
         n = sizes[at]
         ends = np.concatenate([[0], np.cumsum(n)])
         ids = pool[np.repeat(starts[at] - ends[:-1], n) + np.arange(ends[-1])]
-        first = lists.offsets.to_numpy() - lists.offsets[0].as_py()
         return ids, ends[first]
