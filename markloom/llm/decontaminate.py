@@ -57,8 +57,8 @@ def leaked_passages(
     A copy is where at least ``stretch`` words of a document and an item lie
     side by side with at most ``max_changed`` differences in each such
     stretch; items shorter than that must fit as a whole, and items shorter
-    than a seed are not searched for.  ``n_words`` runs from the first such
-    stretch to the end of the last.  Rows that share an id are reported
+    than a seed are not searched for.  ``n_words`` runs from the first
+    equal word of such a stretch to the last.  Rows that share an id are reported
     together; rows without an id, and null texts, never are.
     """
     prepare(docs.sparkSession)
@@ -80,12 +80,16 @@ def leaked_passages(
         F.sequence(F.lit(1), F.size("equal") - F.col("span") + 1),
         lambda i: _total(F.slice("equal", i, F.col("span"))) >= F.col("span") - max_changed,
     )
-    copies = compared.withColumn("starts", starts).filter(F.size("starts") > 0).select(
-        "doc_id", "item_id",
-        (F.col("shift") + F.element_at("starts", 1) - 1).alias("start_word"),
-        (F.element_at("starts", -1) - F.element_at("starts", 1) + F.col("span")).alias("n_words"),
-        "equal", "starts",
-    ).withColumn("n_equal", _total(F.slice("equal", F.element_at("starts", 1), F.col("n_words"))))
+    matched = compared.withColumn("starts", starts).filter(F.size("starts") > 0).select(
+        "doc_id", "item_id", (F.col("shift") + F.element_at("starts", 1) - 1).alias("start_word"),
+        F.slice("equal", F.element_at("starts", 1), F.element_at("starts", -1) - F.element_at("starts", 1) + F.col("span")).alias("equal"),
+    )
+    # Words that differ at either end are not part of the copy.
+    before, after = F.array_position("equal", F.lit(1)) - 1, F.array_position(F.reverse("equal"), F.lit(1)) - 1
+    copies = matched.select(
+        "doc_id", "item_id", (F.col("start_word") + before).alias("start_word"),
+        (F.size("equal") - before - after).alias("n_words"), _total(F.col("equal")).alias("n_equal"),
+    )
     longest = F.max(F.struct("n_words", "n_equal", (-F.col("start_word")).alias("place"))).alias("best")
     return copies.groupBy("doc_id", "item_id").agg(longest).select(
         "doc_id", "item_id", (-F.col("best.place")).cast("long").alias("start_word"),
