@@ -13,6 +13,7 @@ closes at the end.  Void elements never take children.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import escape
 from html.parser import HTMLParser
 
@@ -37,7 +38,7 @@ class El:
 
 
 class Other:
-    """A comment ('!--'), declaration ('!'), processing instruction ('?') or CDATA ('![')."""
+    """A comment ('!--'), declaration ('!'), processing instruction ('?') or CDATA section ('cdata')."""
 
     __slots__ = ("kind", "data")
 
@@ -62,20 +63,23 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = El("#document")
         self.stack = [self.root]
+        self.open = Counter()
 
     def handle_starttag(self, tag, attrs):
         node = El(tag, list(attrs))
         append_child(self.stack[-1].children, node)
         if tag not in VOID:
             self.stack.append(node)
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         append_child(self.stack[-1].children, El(tag, list(attrs)))
 
     def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
+        while self.open[tag]:
+            closed = self.stack.pop().tag
+            self.open[closed] -= 1
+            if closed == tag:
                 return
 
     def handle_data(self, data):
@@ -90,8 +94,19 @@ class _TreeBuilder(HTMLParser):
     def handle_pi(self, data):
         append_child(self.stack[-1].children, Other("?", data))
 
-    def unknown_decl(self, data):
-        append_child(self.stack[-1].children, Other("![", data))
+    def parse_html_declaration(self, i):
+        """CDATA sections are kept as such; any other marked section is a comment up to its '>'."""
+        if not self.rawdata.startswith("<![", i):
+            return super().parse_html_declaration(i)
+        cdata = self.rawdata.startswith("<![CDATA[", i)
+        close = "]]>" if cdata else ">"
+        start = i + (9 if cdata else 2)
+        end = self.rawdata.find(close, start)
+        if end < 0:
+            end = len(self.rawdata)
+        data = self.rawdata[start:end]
+        append_child(self.stack[-1].children, Other("cdata" if cdata else "!--", data))
+        return min(end + len(close), len(self.rawdata))
 
 
 def parse_html(text: str) -> El:
@@ -156,16 +171,21 @@ def texts(root: El):
     return [n for n in walk(root) if isinstance(n, str)]
 
 
-def vocabulary(root: El) -> tuple[list[str], list[str]]:
-    """Sorted distinct element names and 'element.attribute' pairs below ``root``."""
+def vocabulary(root: El) -> tuple[list[str], list[tuple[str, str]]]:
+    """Sorted distinct element names and (element, attribute) pairs below ``root``."""
     names, pairs = set(), set()
     for node in walk(root):
         if isinstance(node, El):
             names.add(node.tag)
-            pairs.update(f"{node.tag}.{k}" for k, _ in node.attrs)
+            pairs.update((node.tag, k) for k, _ in node.attrs)
     return sorted(names), sorted(pairs)
 
 
+def dotted(pairs: list[tuple[str, str]]) -> list[str]:
+    """The pairs as sorted 'element.attribute' names."""
+    return sorted({f"{tag}.{k}" for tag, k in pairs})
+
+
 def _open_tag(node: El, close_void: bool) -> str:
     parts = [node.tag]
     for k, v in node.attrs:
@@ -180,7 +200,7 @@ def _other(node: Other) -> str:
         return f"<!{node.data}>"
     if node.kind == "?":
         return f"<?{node.data}>"
-    return f"<![{node.data}]>"
+    return f"<![CDATA[{node.data}]]>"
 
 
 def serialize(root: El) -> str:

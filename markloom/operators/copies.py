@@ -174,12 +174,14 @@ def band_keys(hashes: Column) -> Column:
     return _band_keys(hashes)
 
 
-def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, key: str = "corpus_path") -> DataFrame:
-    """Pairs (path_a < path_b) whose shingle sets have Jaccard index >= ``threshold``.
-
-    Shingle hashes are computed once per document and checkpointed; candidate
-    generation and the exact check run on distinct contents only, and
-    byte-identical documents pair directly through their shared digest.
+def near_duplicate_clusters(docs: DataFrame, threshold: float = 0.8, key: str = "corpus_path") -> DataFrame:
+    """One row per document: its cluster (smallest member key) and the cluster's size.
+
+    Documents whose shingle sets have a Jaccard index of ``threshold`` or more
+    are linked, directly or through others.  Shingle hashes are computed once
+    per document and checkpointed; candidates, the exact check and the
+    clustering work on distinct contents, so identical documents cost one row
+    each.  Documents too short for a shingle are clusters of one.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -217,13 +219,15 @@ def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, key: str = "co
         .select("da", "db", jaccard.cast("double").alias("similarity"))
         .filter(F.col("similarity") >= threshold)
     )
-    ma = base.select(F.col("path").alias("pa"), F.col("digest").alias("da"))
-    mb = base.select(F.col("path").alias("pb"), F.col("digest").alias("db"))
-    across = similar.join(ma, "da").join(mb, "db").select("pa", "pb", "similarity")
-    same = pairs_within_groups(base, ["digest"], "path").select(
-        F.col("a").alias("pa"), F.col("b").alias("pb"), F.lit(1.0).alias("similarity")
+    similar = similar.select("da", "db").checkpoint(eager=True)
+    link = F.concat_ws("/", "da", "db")
+    ends = similar.select(link.alias("digest"), F.explode(F.array("da", "db")).alias("repo"))
+    joined = connected_repositories(ends).select(F.col("repo").alias("digest"), F.col("cluster").alias("_joined"))
+    member = base.select("path", "digest").join(joined, "digest", "left").select(
+        "path", F.coalesce("_joined", "digest").alias("_group")
     )
-    pairs = across.unionByName(same)
-    return pairs.select(
-        F.least("pa", "pb").alias("path_a"), F.greatest("pa", "pb").alias("path_b"), "similarity"
+    groups = member.groupBy("_group").agg(F.min("path").alias("cluster"), F.count("*").alias("size"))
+    named = member.join(groups, "_group").select(F.col("path").alias(key), "cluster", "size")
+    return docs.select(key).join(named, key, "left").select(
+        key, F.coalesce("cluster", key).alias("cluster"), F.coalesce("size", F.lit(1)).alias("size")
     )

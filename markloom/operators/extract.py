@@ -252,6 +252,16 @@ def corpus_files(src: DataFrame, names: DataFrame) -> DataFrame:
     plus '.json'; both come from one pass over the winning rows.
     """
     winners = xml_winners(src, names)
+    # A repository may have replaced a file by a folder of the same name.  The
+    # file then moves out of the folder's way; its sidecar keeps the path.
+    parts = F.split("corpus_path", "/")
+    folders = winners.select(
+        F.explode(F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda n: F.array_join(F.slice(parts, 1, n), "/"))).alias("corpus_path")
+    ).distinct().withColumn("_folder", F.lit(True))
+    aside = F.concat(F.lit("xml/__BAD/path_is_folder/"), F.sha2("corpus_path", 256))
+    winners = winners.join(folders, "corpus_path", "left").withColumn(
+        "corpus_path", F.when(F.col("_folder"), aside).otherwise(F.col("corpus_path"))
+    )
     files = F.array(
         F.struct(
             F.col("corpus_path").alias("path"),
@@ -265,6 +275,36 @@ def corpus_files(src: DataFrame, names: DataFrame) -> DataFrame:
     return winners.select(F.inline(files))
 
 
+STORED_COLUMNS = (
+    "shard", "row_idx", "stored_as", "corpus_path", "family", "root", "reason", CONTENT, "metadata",
+)
+
+
+def _stored(rows: DataFrame, columns: list[str], stored_as: str) -> DataFrame:
+    """Rows of a corpus store: the source text, its metadata and why it is not a document, if so."""
+    missing = [c for c in STORED_COLUMNS if c not in (*rows.columns, "stored_as", "metadata")]
+    return rows.select(
+        "*", F.lit(stored_as).alias("stored_as"), sidecar_json(columns).alias("metadata"),
+        *[F.lit(None).cast("string").alias(c) for c in missing],
+    ).select(*STORED_COLUMNS)
+
+
+def xml_store(src: DataFrame, names: DataFrame) -> DataFrame:
+    """Everything a markup corpus store holds: its documents and its quarantined rows."""
+    kept = _stored(xml_winners(src, names), src.columns, "document")
+    rejected = quarantined_rows(src, names).dropDuplicates(["shard", "row_idx"])
+    return kept.unionByName(_stored(rejected, src.columns, "quarantine"))
+
+
+def readme_store(src: DataFrame, min_chars: int = README_MIN_CHARS) -> DataFrame:
+    """Everything a README corpus store holds: its files and its quarantined rows."""
+    picked = readme_candidates(src, min_chars)
+    kept = latest_per_path(picked.filter(F.col("reason").isNull()))
+    rejected = picked.filter(F.col("reason").isNotNull()).dropDuplicates(["shard", "row_idx"])
+    both = _stored(kept, src.columns, "document").unionByName(_stored(rejected, src.columns, "quarantine"))
+    return both.drop("family", "root")
+
+
 def source_stages(src: DataFrame, names: DataFrame) -> DataFrame:
     """Per distinct (shard, row_idx): which extraction stage the row reached.
 

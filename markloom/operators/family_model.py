@@ -12,7 +12,6 @@ reproducible and independent of partitioning.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF
@@ -20,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markloom.functions.text import FAMILIES
+from markloom.session import ensure_checkpoint_dir
 
 # Every DOCTYPE declaration, internal subset included.
 DOCTYPE_DECL = r"(?is)<!DOCTYPE(?:[^\[>]++|\[.*?\])*+>?"
@@ -49,8 +49,8 @@ def split_bucket(shard: Column, row_idx: Column) -> Column:
 def family_predictions(gated: DataFrame) -> DataFrame:
     """Train on 80% of labeled rows and predict every gated row.
 
-    ``gated``: distinct gated rows with shard, row_idx, family (null when
-    unlabeled) and content.  Returns shard, row_idx, labeled, predicted, and
+    ``gated``: gated rows with shard, row_idx, family (null when unlabeled) and
+    content; repeated deliveries of a row count once.  Returns shard, row_idx, labeled, predicted, and
     ``is_test`` for the labeled rows held out of training.
     """
     rows = gated.select(
@@ -65,7 +65,8 @@ def family_predictions(gated: DataFrame) -> DataFrame:
     ).withColumn("_label", F.col("_label") - F.lit(1.0))
     # Tokens are reused by the IDF pass, the training pass and scoring; keep
     # them (not the content) rather than re-running the regexes three times.
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(gated.sparkSession)
+    rows = rows.dropDuplicates(["shard", "row_idx"]).checkpoint(eager=True)
     train = rows.filter(F.col("labeled") & (F.col("_bucket") < TRAIN_SHARE))
     pipeline = Pipeline(
         stages=[

@@ -89,26 +89,33 @@ def sample_styles(pages: DataFrame, seed: int = 0, overrides: dict | None = None
     return html.select("path", *style_columns(F.col("path"), seed, overrides))
 
 
-def _style_of(row) -> dict:
-    style = {k: row[k] for k in STYLE_COLUMNS if k != "wrap_width"}
-    return style
+_PAIR_TYPE = "struct<messy:string, simplified:string, preserved:boolean>"
+
+
+def _render_messy(tree: M.El, style: dict) -> str:
+    return MD.render(tree, {k: v for k, v in style.items() if k != "wrap_width"}, MESSY_SKIPPED).strip()
 
 
 @pandas_udf(StringType())
 def _messy(html: pd.Series, style: pd.DataFrame) -> pd.Series:
-    out = []
-    for text, (_, row) in zip(html, style.iterrows()):
-        if text is None:
-            out.append(None)
-            continue
-        tree = M.parse_html(text)
-        out.append(MD.render(tree, _style_of(row), MESSY_SKIPPED).strip())
-    return pd.Series(out)
+    styles = style.to_dict("records")
+    return pd.Series([_render_messy(M.parse_html(h or ""), s) for h, s in zip(html, styles)])
 
 
-@pandas_udf(StringType())
-def _default_markdown(html: pd.Series) -> pd.Series:
-    return pd.Series([None if h is None else MD.render(M.parse_html(h)) for h in html])
+def _pair_udf():
+    """Arrow UDF: (html, style) -> messy text and simplified page, from one parse of each page."""
+
+    @pandas_udf(_PAIR_TYPE)
+    def run(html: pd.Series, style: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        for h, s in zip(html, style.to_dict("records")):
+            tree, removed = M.parse_html(h or ""), []
+            messy = _render_messy(tree, s)
+            simplified = S.simplify_tree(S.prune_tree(tree), removed=removed)
+            rows.append((messy, M.serialize(simplified), not M.remove_ws("".join(removed))))
+        return pd.DataFrame(rows, columns=["messy", "simplified", "preserved"])
+
+    return run.asNondeterministic()
 
 
 def messy_markdown(pages: DataFrame, seed: int = 0, overrides: dict | None = None) -> DataFrame:
@@ -116,7 +123,7 @@ def messy_markdown(pages: DataFrame, seed: int = 0, overrides: dict | None = Non
     ship_package(pages.sparkSession)
     styled = pages.select("path", "html", *style_columns(F.col("path"), seed, overrides))
     style = F.struct(*[F.col(c) for c in STYLE_COLUMNS])
-    return styled.withColumn("messy", _messy(S.capped_page(F.col("html")), style))
+    return styled.withColumn("messy", _messy(F.col("html"), style))
 
 
 def messy_corpus(pages: DataFrame, seed: int = 0, overrides: dict | None = None) -> DataFrame:
@@ -135,32 +142,19 @@ def write_messy_corpus(corpus: DataFrame, out_dir: str) -> None:
     """Store each page's messy text at its messy_path below ``out_dir``, from the executors."""
     from markloom.sources.file_tree import write_file_tree
 
-    files = corpus.filter(F.col("messy").isNotNull()).select(
+    files = corpus.select(
         F.col("messy_path").alias("path"), F.encode(F.col("messy"), "UTF-8").alias("content")
     )
     write_file_tree(files, out_dir)
 
 
-def html_to_markdown(pages: DataFrame) -> DataFrame:
-    """Pages rendered as Markdown in the default style."""
-    ship_package(pages.sparkSession)
-    rows = S.page_rows(pages)
-    return rows.select("path", _default_markdown(S.capped_page(F.col("html"))).alias("markdown"))
-
-
 def markup_training_pairs(pages: DataFrame, seed: int = 0) -> DataFrame:
     """(messy Markdown, simplified HTML) of each page, with its preservation flag."""
-    rows = S.page_rows(pages)
-    messy = messy_markdown(rows, seed)
-    products = messy.withColumn("s", S.simplification_udf()(S.capped_page(F.col("html"))))
-    return products.select(
-        "path",
-        "messy",
-        F.col("s.simplified").alias("simplified"),
-        (F.col("s.removed_text") == F.lit("")).alias("preserved"),
-        "heading_style",
-        "bullets",
-    )
+    ship_package(pages.sparkSession)
+    styled = S.page_rows(pages).select("path", "html", *style_columns(F.col("path"), seed))
+    style = F.struct(*[F.col(c) for c in STYLE_COLUMNS])
+    pairs = styled.withColumn("p", _pair_udf()(F.col("html"), style))
+    return pairs.select("path", "p.messy", "p.simplified", "p.preserved", "heading_style", "bullets")
 
 
 def write_training_pairs(pairs: DataFrame, out_path: str) -> None:

@@ -45,12 +45,13 @@ class Rules:
     drop_elements: tuple = DROP_ELEMENTS
     unwrap_elements: tuple = UNWRAP_ELEMENTS
     drop_attributes: tuple = DROP_ATTRIBUTES
+    known_attributes: tuple = KNOWN_ATTRIBUTES
 
 
 RESULT_TYPE = (
     "struct<pruned:string, pruned_elements:array<string>, pruned_attributes:array<string>,"
     " simplified:string, elements:array<string>, attributes:array<string>,"
-    " removed_text:string>"
+    " leftover:array<string>, removed_text:string>"
 )
 
 
@@ -73,7 +74,11 @@ def simplify_tree(pruned: M.El, rules: Rules = Rules(), removed: list | None = N
 
 
 def simplify_page(html: str, rules: Rules = Rules()) -> dict:
-    """Both passes over one page, with vocabularies and the text pass 2 removed."""
+    """Both passes over one page, with vocabularies and the text pass 2 removed.
+
+    ``leftover`` has the element.attribute pairs whose attribute is none of
+    ``rules.known_attributes``; the attribute is compared whole, dots included.
+    """
     pruned = prune_tree(M.parse_html(html), rules)
     removed: list[str] = []
     simplified = simplify_tree(pruned, rules, removed)
@@ -82,10 +87,11 @@ def simplify_page(html: str, rules: Rules = Rules()) -> dict:
     return {
         "pruned": M.serialize(pruned),
         "pruned_elements": p_elements,
-        "pruned_attributes": p_attributes,
+        "pruned_attributes": M.dotted(p_attributes),
         "simplified": M.serialize(simplified),
         "elements": elements,
-        "attributes": attributes,
+        "attributes": M.dotted(attributes),
+        "leftover": M.dotted([p for p in attributes if p[1] not in rules.known_attributes]),
         "removed_text": M.remove_ws("".join(removed)),
     }
 
@@ -99,7 +105,7 @@ def simplification_udf(rules: Rules = Rules()):
 
     @pandas_udf(RESULT_TYPE)
     def run(html: pd.Series) -> pd.DataFrame:
-        rows = [_SKIPPED if h is None else simplify_page(h, rules) for h in html]
+        rows = [simplify_page(h or "", rules) for h in html]
         return pd.DataFrame(rows, columns=list(_FIELDS))
 
     return run.asNondeterministic()
@@ -107,30 +113,9 @@ def simplification_udf(rules: Rules = Rules()):
 
 _FIELDS = (
     "pruned", "pruned_elements", "pruned_attributes", "simplified", "elements",
-    "attributes", "removed_text",
+    "attributes", "leftover", "removed_text",
 )
 
-# Result of a page held back by ``capped_page``: nothing produced, nothing checked.
-_SKIPPED = {
-    "pruned": None, "pruned_elements": [], "pruned_attributes": [], "simplified": None,
-    "elements": [], "attributes": [], "removed_text": None,
-}
-
-# Pages larger than this many bytes are not parsed, so one huge page cannot
-# exhaust a Python worker or an Arrow batch; their products are null.
-MAX_PAGE_BYTES = 64 * 1024 * 1024
-
-
-def capped_page(html: Column, max_bytes: int | None = None) -> Column:
-    """The page, or null when it is larger than ``max_bytes`` (default ``MAX_PAGE_BYTES``).
-
-    Applied to the input of a Python call: a condition around the call would
-    still send every page to Python.
-    """
-    limit = MAX_PAGE_BYTES if max_bytes is None else max_bytes
-    return F.when(F.octet_length(html) <= limit, html)
-
-
 def page_rows(pages: DataFrame, include_simplified: bool = False) -> DataFrame:
     """Pages to simplify: '.html' paths, by default without earlier '.simplified.html' output."""
     path = F.col("path")
@@ -144,15 +129,7 @@ def simplified_pages(pages: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """path plus the struct column ``s`` holding every simplification product."""
     ship_package(pages.sparkSession)
     udf = simplification_udf(rules)
-    return page_rows(pages).select("path", udf(capped_page(F.col("html"))).alias("s"))
-
-
-def without_known(attributes: Column, known=KNOWN_ATTRIBUTES) -> Column:
-    """Drop 'element.attr' pairs whose attribute is one of ``known``."""
-    names = F.array(*[F.lit(k) for k in known])
-    return F.filter(
-        attributes, lambda a: ~F.array_contains(names, F.substring_index(a, ".", -1))
-    )
+    return page_rows(pages).select("path", udf(F.col("html")).alias("s"))
 
 
 def simplified_path(path: Column) -> Column:
@@ -189,12 +166,9 @@ def preserved_flag(strict: bool = False) -> Column:
     kept = F.col("s.removed_text") == F.lit("")
     if not strict:
         return kept
-    message = F.coalesce(
-        F.concat(
-            F.lit("simplification removed text from "), F.col("path"), F.lit(": "),
-            F.col("s.removed_text"),
-        ),
-        F.concat(F.lit("page too large to simplify: "), F.col("path")),
+    message = F.concat(
+        F.lit("simplification removed text from "), F.col("path"), F.lit(": "),
+        F.col("s.removed_text"),
     )
     return F.when(kept, F.lit(True)).otherwise(F.raise_error(message))
 
@@ -218,13 +192,13 @@ def simplify_html_corpus(pages: DataFrame, rules: Rules = Rules(), strict: bool
         F.col("s.simplified").alias("simplified"),
         preserved_flag(strict).alias("preserved"),
         F.col("s.elements").alias("elements"),
-        without_known(F.col("s.attributes")).alias("attributes"),
+        F.col("s.leftover").alias("attributes"),
     )
 
 
-def unknown_attributes(simplified: DataFrame) -> DataFrame:
-    """Distinct leftover 'element.attribute' pairs over a simplify_html result."""
-    pairs = simplified.select(F.explode(without_known(F.col("attributes"))).alias("element_attribute"))
+def unknown_attributes(corpus: DataFrame) -> DataFrame:
+    """Distinct leftover 'element.attribute' pairs over a simplify_html_corpus result."""
+    pairs = corpus.select(F.explode("attributes").alias("element_attribute"))
     return pairs.distinct()
 
 
@@ -237,24 +211,17 @@ def element_vocabulary(simplified: DataFrame) -> DataFrame:
 def host_simplification_audit(corpus: DataFrame) -> DataFrame:
     """Per host: pages, pages losing text, distinct leftover attribute kinds.
 
-    Pages are first reduced to (host, flag, pairs); the distinct pair count is
-    a second aggregation over (host, pair) so no host's pairs are collected
-    into one list.
+    Each page becomes one row per leftover pair, or a single row without one;
+    the page itself is counted at its first row, so one pass over the pages
+    feeds one aggregation.
     """
     host = F.get(F.split(F.col("path"), "/"), 1)
-    per_page = corpus.select(host.alias("host"), "preserved", "attributes")
-    counts = per_page.groupBy("host").agg(
-        F.count("*").alias("pages"), F.count_if(~F.col("preserved")).alias("not_preserved")
-    )
-    kinds = (
-        per_page.select("host", F.explode("attributes").alias("pair"))
-        .distinct()
-        .groupBy("host")
-        .agg(F.count("*").alias("attribute_kinds"))
-    )
-    return counts.join(kinds, "host", "left").select(
-        "host", "pages", "not_preserved",
-        F.coalesce(F.col("attribute_kinds"), F.lit(0)).alias("attribute_kinds"),
+    rows = corpus.select(host.alias("host"), "preserved", F.posexplode_outer("attributes").alias("pos", "pair"))
+    page = F.coalesce(F.col("pos"), F.lit(0)) == 0
+    return rows.groupBy("host").agg(
+        F.count_if(page).alias("pages"),
+        F.count_if(page & ~F.col("preserved")).alias("not_preserved"),
+        F.count_distinct("pair").alias("attribute_kinds"),
     )
 
 
@@ -262,7 +229,7 @@ def write_simplified(corpus: DataFrame, out_dir: str) -> None:
     """Store each simplified page at its out_path below ``out_dir``, as a table of files."""
     from markloom.sources.file_tree import write_file_tree
 
-    files = corpus.filter(F.col("simplified").isNotNull()).select(
+    files = corpus.select(
         F.col("out_path").alias("path"), F.encode(F.col("simplified"), "UTF-8").alias("content")
     )
     write_file_tree(files, out_dir)

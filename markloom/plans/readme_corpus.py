@@ -9,6 +9,8 @@ from markloom.functions.paths import file_name
 from markloom.operators import extract as X
 from markloom.plans.sql_common import norm_path, parent_seg
 from markloom.plans.xml_corpus import TEXT_TABLE, source_rows
+from markloom.session import shared_dir
+from markloom.sources.editions import publish
 from markloom.sources.shards import PATH, REPO
 
 
@@ -45,6 +47,17 @@ from readmes
 )
 
 
+def publish_readme_corpus(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
+    """Store README files, metadata and quarantined rows as the new edition of the corpus in ``folder``."""
+    rows = X.readme_store(source_rows(spark, base_dir, TEXT_TABLE))
+    return publish(rows, folder, "stored_as").select(*[c for c in X.STORED_COLUMNS if c in rows.columns])
+
+
+def publish_readme_corpus_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the README corpus in the shared folder and return everything the store holds."""
+    return publish_readme_corpus(spark, base_dir, f"{shared_dir(spark)}/readme-corpus")
+
+
 def readme_sidecars_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """JSON sidecar of each README corpus file: its source row, content present but null."""
     return X.readme_sidecars(source_rows(spark, base_dir, TEXT_TABLE))

@@ -63,7 +63,7 @@ def run_simplify_html_corpus(spark: SparkSession, base_dir: str, out_dir: str) -
 
 
 def unknown_attributes_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.unknown_attributes(simplify_html_query(spark, base_dir))
+    return S.unknown_attributes(simplify_html_corpus_query(spark, base_dir))
 
 
 def element_vocabulary_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,10 +79,6 @@ def sample_styles_query(spark: SparkSession, base_dir: str, seed: int = 0) -> Da
     return RD.sample_styles(read_table(spark, base_dir, PAGES_TABLE), seed)
 
 
-def html_to_markdown_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RD.html_to_markdown(pages(spark, base_dir))
-
-
 def markup_training_pairs_query(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
     return RD.markup_training_pairs(pages(spark, base_dir), seed)
 

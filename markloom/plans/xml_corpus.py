@@ -17,6 +17,7 @@ from markloom.operators import extract as X
 from markloom.functions.text import content_digest, header_gate
 from markloom.plans.sql_common import CLASSIFIED, EXCLUSIONS, XML_CANDIDATES
 from markloom.session import read_table, shared_dir
+from markloom.sources.editions import publish
 from markloom.sources.file_tree import read_file_tree, write_file_tree
 from markloom.sources.shards import PATH, REPO, load_exclusions, shards_below, with_row_identity
 
@@ -142,21 +143,32 @@ where (d.shard, d.row_idx) <> (w.winner_shard, w.winner_row_idx)
 )
 
 
-def export_corpus(spark: SparkSession, base_dir: str, folder: str) -> None:
-    """Write the corpus and its JSON sidecars below ``folder`` as a directory tree.
+def publish_xml_corpus(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
+    """Store documents, metadata and quarantined rows as the new edition of the corpus in ``folder``."""
+    rows = X.xml_store(source_rows(spark, base_dir), exclusion_names(spark, base_dir))
+    return publish(rows, folder, "stored_as", "family").select(*X.STORED_COLUMNS)
 
-    Files are written by the executors; paths are xml/{family}/{root}/{repo}/{path}
-    and the same plus '.json'.
+
+def publish_xml_corpus_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the markup corpus in the shared folder and return everything the store holds."""
+    return publish_xml_corpus(spark, base_dir, f"{shared_dir(spark)}/xml-corpus")
+
+
+def export_corpus(spark: SparkSession, base_dir: str, folder: str) -> str:
+    """Write the corpus and its JSON sidecars as a directory tree below ``folder``; return the tree's path.
+
+    Every export is a tree of its own, so nothing of an earlier one is left in
+    it.  Files are written by the executors; paths are
+    xml/{family}/{root}/{repo}/{path} and the same plus '.json'.
     """
-    files = X.corpus_files(source_rows(spark, base_dir), exclusion_names(spark, base_dir))
-    write_file_tree(files, folder)
+    tree = f"{folder}/export-{uuid.uuid4().hex}"
+    write_file_tree(X.corpus_files(source_rows(spark, base_dir), exclusion_names(spark, base_dir)), tree)
+    return tree
 
 
 def write_corpus_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the corpus to a fresh folder in the shared folder and read the whole tree back."""
-    folder = f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
-    export_corpus(spark, base_dir, folder)
-    return read_file_tree(spark, folder)
+    return read_file_tree(spark, export_corpus(spark, base_dir, f"{shared_dir(spark)}/corpus-trees"))
 
 
 def metadata_sidecars_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -213,8 +225,7 @@ def exclusion_impact_query(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = hits.groupBy("root").agg(
         F.count("*").alias("rows"), F.count_distinct("family").alias("families")
     )
-    small = X.sized_broadcast(counts, X.MAX_BROADCAST_NAMES)
-    return names.join(small, "root", "left").select(
+    return names.join(counts, "root", "left").select(
         "root",
         F.coalesce(F.col("rows"), F.lit(0)).alias("rows"),
         F.coalesce(F.col("families"), F.lit(0)).alias("families"),
@@ -245,7 +256,7 @@ def scan_shard_range_query(
 ) -> DataFrame:
     """Every row of the first ``top`` numbered shards of one subset."""
     table = {"xml": SOURCE_TABLE, "text": TEXT_TABLE}[subset]
-    rows = shards_below(source_rows(spark, base_dir, table), top)
+    rows = shards_below(source_rows(spark, base_dir, table), top, f"data/{subset}/train-")
     return rows.select("shard", "row_idx", PATH, REPO, "content")
 
 
@@ -425,11 +436,11 @@ def copy_clusters_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return copy_clusters(source_rows(spark, base_dir))
 
 
-def near_duplicate_documents_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Corpus document pairs whose 5-word shingle sets have Jaccard index >= 0.8."""
-    from markloom.operators.copies import near_duplicate_pairs
+def near_duplicate_clusters_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster of each corpus document, linked where 5-word shingle sets have Jaccard index >= 0.8."""
+    from markloom.operators.copies import near_duplicate_clusters
 
-    return near_duplicate_pairs(corpus(spark, base_dir).select("corpus_path", "content"))
+    return near_duplicate_clusters(corpus(spark, base_dir).select("corpus_path", "content"))
 
 
 def family_classifier_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -440,6 +451,5 @@ def family_classifier_query(spark: SparkSession, base_dir: str) -> DataFrame:
     gated = (
         X.classify(X.spread_if_narrow(src.filter(header_gate(F.col("content")))))
         .select("shard", "row_idx", "family", "content")
-        .dropDuplicates(["shard", "row_idx"])
     )
     return family_predictions(gated).select("shard", "row_idx", "labeled", "predicted")

@@ -4,8 +4,7 @@ Spark's ``binaryFile`` source skips empty files and names starting with '.'
 or '_' (so ``.github/`` and quarantine folders vanish) and fails on names
 with ':'.  ``read_file_tree`` lists the tree in rounds on the executors
 and reads every file there; the Python data source (``markloom_files``)
-writes one file per row from the executors, and its reader, which lists the
-tree on the driver, suits trees whose listing fits there.  All go through
+writes one file per row from the executors.  Both go through
 ``pyarrow.fs``, so the folder may be local, HDFS or an object store.
 
 Table schema: ``path`` (relative, '/'-separated), ``length`` (bytes),
@@ -14,23 +13,18 @@ Table schema: ``path`` (relative, '/'-separated), ``length`` (bytes),
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import (
     DataSource,
-    DataSourceReader,
     DataSourceWriter,
-    InputPartition,
     WriterCommitMessage,
 )
 
 SCHEMA = "path string, length bigint, content binary"
 FORMAT = "markloom_files"
 
-# A read task takes files until it holds about this many bytes or files.
+# A read task gets about this many bytes of files.
 TARGET_SPLIT_BYTES = 128 * 1024 * 1024
-MAX_SPLIT_FILES = 4096
 
 
 def _filesystem(uri: str):
@@ -39,44 +33,6 @@ def _filesystem(uri: str):
     return pafs.FileSystem.from_uri(uri)
 
 
-class _Files(InputPartition):
-    def __init__(self, names: list[str]):
-        self.names = names
-
-
-class _TreeReader(DataSourceReader):
-    def __init__(self, root: str):
-        self.root = root
-
-    def partitions(self):
-        from pyarrow import fs as pafs
-
-        fs, base = _filesystem(self.root)
-        base = base.rstrip("/")
-        infos = fs.get_file_info(pafs.FileSelector(base, recursive=True))
-        files = sorted(
-            (i.path[len(base) + 1:], i.size or 0) for i in infos if i.type == pafs.FileType.File
-        )
-        parts, current, size = [], [], 0
-        for name, n in files:
-            if current and (size + n > TARGET_SPLIT_BYTES or len(current) >= MAX_SPLIT_FILES):
-                parts.append(_Files(current))
-                current, size = [], 0
-            current.append(name)
-            size += n
-        if current:
-            parts.append(_Files(current))
-        return parts or [_Files([])]
-
-    def read(self, partition: _Files) -> Iterator[tuple]:
-        fs, base = _filesystem(self.root)
-        base = base.rstrip("/")
-        for name in partition.names:
-            with fs.open_input_stream(f"{base}/{name}") as f:
-                data = f.read()
-            yield (name, len(data), bytes(data))
-
-
 class _Written(WriterCommitMessage):
     def __init__(self, files: int):
         self.files = files
@@ -107,7 +63,7 @@ class _TreeWriter(DataSourceWriter):
 
 
 class FileTreeSource(DataSource):
-    """``spark.read.format("markloom_files").load(folder)`` and the matching writer."""
+    """``df.write.format("markloom_files").save(folder)``."""
 
     @classmethod
     def name(cls) -> str:
@@ -122,9 +78,6 @@ class FileTreeSource(DataSource):
             raise ValueError("a folder path is required")
         return root
 
-    def reader(self, schema) -> DataSourceReader:
-        return _TreeReader(self._root())
-
     def writer(self, schema, overwrite: bool) -> DataSourceWriter:
         return _TreeWriter(self._root())
 

@@ -46,8 +46,14 @@ def read_shards(spark: SparkSession, *paths: str) -> DataFrame:
     return require_columns(with_row_identity(df), SOURCE_COLUMNS)
 
 
-def shards_below(df: DataFrame, top: int) -> DataFrame:
-    """Rows whose shard index (the NNNNN of 'train-NNNNN-of-…') is below ``top``."""
+def shards_below(df: DataFrame, top: int, prefix: str | None = None) -> DataFrame:
+    """Rows whose shard index (the NNNNN of 'train-NNNNN-of-…') is below ``top``.
+
+    With ``prefix``, the text before the five-digit index, the scan also gets a
+    plain comparison that lets it skip row groups of later shards.
+    """
+    if prefix is not None:
+        df = df.filter(F.col("shard") < f"{prefix}{top:05d}")
     return df.filter(shard_index(F.col("shard")) < F.lit(top))
 
 

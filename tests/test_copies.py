@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from markloom.operators.copies import copy_clusters, near_duplicate_pairs
+from markloom.operators.copies import copy_clusters, near_duplicate_clusters
 from markloom.plans import xml_corpus as Q
 from markloom.plans.sql_common import XML_CANDIDATES
 from tests.conftest import data_root
@@ -73,31 +73,37 @@ def brute_pairs(docs, low=0.6):
     return out
 
 
+def linked(keys, pairs):
+    """Smallest member and size of each key's component."""
+    group = {k: {k} for k in keys}
+    for a, b in pairs:
+        if group[a] is not group[b]:
+            group[a] |= group[b]
+            for k in group[b]:
+                group[k] = group[a]
+    return {k: (min(g), len(g)) for k, g in group.items()}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_near_duplicates_against_all_pairs(spark, folder):
+def test_near_duplicate_clusters_against_all_pairs(spark, folder):
     base = os.path.join(data_root(), folder)
     docs = duck(base).sql(XML_CANDIDATES + " select corpus_path, content from corpus").fetchall()
     exact = brute_pairs(docs)
-    want = {k for k, v in exact.items() if v >= 0.8}
-    got = {(r.path_a, r.path_b): r.similarity for r in Q.near_duplicate_documents_query(spark, base).collect()}
-    assert len(want & set(got)) >= 0.95 * len(want)
-    for pair, sim in got.items():
-        assert pair[0] < pair[1]
-        assert exact.get(pair, 0) >= 0.6
-        assert abs(sim - exact[pair]) <= 0.1
+    got = {r.corpus_path: (r.cluster, r.size) for r in Q.near_duplicate_clusters_query(spark, base).collect()}
+    assert set(got) == {p for p, _ in docs}
+    want = [k for k, v in exact.items() if v >= 0.8]
+    assert sum(got[a][0] == got[b][0] for a, b in want) >= 0.95 * len(want)
+    inside = [(a, b) for a, b in exact if got[a][0] == got[b][0]]
+    assert got == linked(got, inside)
 
 
-def test_near_duplicates_edge_cases(spark):
+def test_near_duplicate_clusters_by_hand(spark):
     # Made-up documents: an edited copy, a byte-identical copy, and short texts.
     base = " ".join(f"w{i}" for i in range(60))
-    edited = base.replace("w30", "changed")
-    rows = [("a", base), ("b", edited), ("c", base), ("d", "too short"), ("e", "too short"),
-            ("f", " ".join(f"w{i}" for i in range(60)))]
+    rows = [("a", base), ("b", base.replace("w30", "changed")), ("c", base), ("d", "too short"), ("e", "too short")]
     df = spark.createDataFrame(rows, "corpus_path string, content string")
-    got = {(r.path_a, r.path_b): r.similarity for r in near_duplicate_pairs(df).collect()}
-    want = brute_pairs(rows, 0.8)
-    assert set(got) == set(want)
-    assert got[("a", "c")] == 1.0 and ("d", "e") not in got
+    got = {tuple(r) for r in near_duplicate_clusters(df).collect()}
+    assert got == {("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1), ("e", "e", 1)}
 
 
 def test_family_classifier_accuracy(spark, sf001):

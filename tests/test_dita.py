@@ -2,6 +2,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from markloom.functions import dita as D
 from markloom.functions import markup as M
@@ -186,7 +187,7 @@ def test_file_tree_round_trip(spark, odd_dir):
 
 
 def test_file_tree_keeps_names_spark_skips(spark, scratch_dir):
-    from markloom.sources.file_tree import FORMAT, list_file_tree, read_file_tree, write_file_tree
+    from markloom.sources.file_tree import list_file_tree, read_file_tree, write_file_tree
 
     # Made-up files with names and contents that the binaryFile source drops.
     rows = [
@@ -201,8 +202,6 @@ def test_file_tree_keeps_names_spark_skips(spark, scratch_dir):
     write_file_tree(files, folder)
     got = {r.path: (r.length, bytes(r.content)) for r in read_file_tree(spark, folder).collect()}
     assert got == {p: (len(c), c) for p, c in rows}
-    source = spark.read.format(FORMAT).load(folder).collect()
-    assert {r.path: (r.length, bytes(r.content)) for r in source} == got
     listing = {r.path: r.length for r in list_file_tree(spark, folder).collect()}
     assert listing == {p: len(c) for p, c in rows}
     # A budget of two entries per task forces the walk over several rounds.
@@ -218,17 +217,15 @@ def test_corpus_wellformedness_counts(spark, sf001):
     assert sum(r.broken for r in rows) > 0
 
 
-def test_oversized_documents_become_size_errors(spark):
+def test_documents_of_any_size_are_parsed(spark):
     from markloom.operators import convert as CV
 
-    # Made-up topics: one under the cap, one over it.
-    small = b'<?xml version="1.0"?><topic id="t"><title>T</title><body><p>x</p></body></topic>'
-    large = small.replace(b"<p>x</p>", b"<p>" + b"y" * 400 + b"</p>")
-    files = spark.createDataFrame([("a.dita", small), ("b.dita", large)], "path string, content binary")
-    got = {r.path: r.c for r in CV.converted(files, max_bytes=300).collect()}
-    assert got["a.dita"].parse_ok and not got["a.dita"].errors
-    assert got["b.dita"].parse_ok is False
-    assert got["b.dita"].errors == ["size: larger than 300 bytes"]
+    # A made-up topic of more than 64 MiB.
+    files = spark.createDataFrame([("a.dita",)], "path string").withColumn(
+        "content", F.expr(f"cast(concat('<topic><title>T</title><p>', repeat('y', {65 << 20}), '</p></topic>') as binary)")
+    )
+    got = CV.converted(files).select("c.parse_ok", "c.errors").first()
+    assert got.parse_ok and got.errors == []
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -265,3 +262,52 @@ def test_wellformed_check_edge_cases():
     ]
     for data in cases:
         assert D.is_well_formed(data) == (D.parse_xml(data)[0] is not None), data
+
+
+# Made-up documents; the expected output is written out by hand.
+DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>\n'
+
+
+@pytest.mark.parametrize("source, expected", [
+    ('<?xml version="1.0" standalone="yes"?><a>x&foo;y</a>', "<a>x&foo;y</a>\n"),
+    ('<a b="1&foo;2&amp;3&#65;"/>', '<a b="1&foo;2&amp;3A"/>\n'),
+    ('<!DOCTYPE a [<!ENTITY e "E">]><a b="&e;&foo;"/>', '<!DOCTYPE a [<!ENTITY e "E">]>\n<a b="E&foo;"/>\n'),
+    ("<a><b>\u00a0</b> <c> </c></a>", "<a>\n  <b>\u00a0</b>\n  <c/>\n</a>\n"),
+    ("<!-- <!DOCTYPE no> --><!DOCTYPE a [<!-- > ] -->]><a/>", "<!DOCTYPE a [<!-- > ] -->]>\n<a/>\n"),
+    ('<!DOCTYPE a SYSTEM "s]>"><a/>', '<!DOCTYPE a SYSTEM "s]>">\n<a/>\n'),
+])
+def test_normalized_documents(source, expected):
+    r = D.convert_document(source.encode())
+    assert r["parse_ok"] and r["normalized"] == DECLARATION + expected
+    assert D.is_well_formed(source.encode())
+
+
+def test_successful_retry_empties_the_error_file(spark, scratch_dir):
+    # A made-up topic whose first conversion failed.
+    topic = b"<topic><title>T</title><body><p>x</p></body></topic>"
+    files = spark.createDataFrame([("xml/dita/a.dita", len(topic), topic)], "path string, length long, content binary")
+    done = spark.sql("select 'xml/dita/a.dita' path, timestamp'2024-01-01' finished_at, 'parse: bad' error")
+    out = os.path.join(scratch_dir, "out")
+    error = os.path.join(out, "xml/dita/a/error_a.error")
+    os.makedirs(os.path.dirname(error))
+    with open(error, "w") as f:
+        f.write("parse: bad")
+    Q.run_retry(files, done, out, os.path.join(scratch_dir, "log"))
+    assert open(error).read() == "" and os.path.exists(os.path.join(out, "xml/dita/a/a.md"))
+
+
+def test_building_a_conversion_starts_no_shuffle(spark, sf001):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("building", "")
+    Q.convert_dita_corpus_query(spark, sf001)
+    jobs = tracker.getJobIdsForGroup("building")
+    spark.sparkContext.setJobGroup("other", "")
+    assert len(jobs) <= 2  # the schemas of two tables
+
+
+def test_building_the_exclusion_report_does_not_read_the_source(spark, sf001, monkeypatch):
+    rows = Q_X.source_rows(spark, sf001).withColumn("content", F.raise_error(F.lit("the source was read")).cast("string"))
+    monkeypatch.setattr(Q_X, "source_rows", lambda *args: rows)
+    report = Q_X.exclusion_impact_query(spark, sf001)
+    with pytest.raises(Exception, match="the source was read"):
+        report.collect()

@@ -193,21 +193,27 @@ def test_strict_check_fails_on_lost_text(spark):
     assert S.simplify_html_corpus(only_ok, strict=True).first().preserved
 
 
-def test_oversized_pages_are_not_parsed(spark, monkeypatch):
-    from markloom.operators import render as RD
+@pytest.mark.parametrize("page, simplified, leftover", [
+    ("a<![foo[ x ]]>b", "a<!--[foo[ x ]]-->b", []),
+    ("<p><![CDATA[x<b>]]></p>", "<p><![CDATA[x<b>]]></p>", []),
+    ("<a x.href=1 y.z=2 href=3>t</a>", '<a x.href="1" y.z="2" href="3">t</a>', ["a.x.href", "a.y.z"]),
+    ("<b>x</i></b>y</b>", "<b>x</b>y", []),
+])
+def test_rules_by_hand(page, simplified, leftover):
+    r = simplify(page)
+    assert (r["simplified"], r["leftover"]) == (simplified, leftover)
+    assert simplify(r["simplified"])["simplified"] == simplified
 
-    monkeypatch.setattr(S, "MAX_PAGE_BYTES", 40)
-    # Made-up pages: one below the lowered limit, one above it.
-    pages = spark.createDataFrame(
-        [("small.html", "<p>a</p>"), ("big.html", "<div><p>" + "b" * 60 + "</p></div>")],
-        "path string, html string",
-    )
-    rows = {r.path: r for r in S.simplify_html_corpus(pages).collect()}
-    assert rows["small.html"].simplified == "<p>a</p>" and rows["small.html"].preserved
-    assert rows["big.html"].simplified is None and rows["big.html"].preserved is None
-    md = {r.path: r.markdown for r in RD.html_to_markdown(pages).collect()}
-    assert md["big.html"] is None and md["small.html"]
-    messy = {r.path: r.messy for r in RD.messy_corpus(pages).collect()}
-    assert messy["big.html"] is None and messy["small.html"]
-    with pytest.raises(Exception, match="too large"):
-        S.simplification_check(pages, strict=True).collect()
+
+def test_stray_end_tags_parse_quickly():
+    import time
+
+    start = time.perf_counter()
+    M.parse_html("<p>" * 20_000 + "</i>" * 20_000)
+    assert time.perf_counter() - start < 1
+
+
+def test_pages_are_parsed_once(spark, sf001):
+    for query in (W.host_simplification_audit_query, W.markup_training_pairs_query):
+        plan = query(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1
