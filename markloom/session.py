@@ -13,9 +13,11 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 # left to adaptive skew-join splitting where a join is the natural plan;
 # stream deduplication keeps every seen path, so its state lives in RocksDB;
 # input splits of 256 MiB keep scan tasks few without starving the cores;
-# Arrow batches of 1000 documents bound what a Python worker holds at once.
+# small Arrow batches bound what a Python worker holds at once; checkpoints that
+# nothing refers to any more are cleaned up.
 RECOMMENDED_SETTINGS = {
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
