@@ -26,7 +26,7 @@ from markloom.llm.common import map_batches, prepare
 from markloom.session import read_table
 
 LENGTH = 200
-ANCHOR = 100
+ANCHOR = 40
 FILTER_BITS = 27
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -54,11 +54,15 @@ class Anchors:
         self.length, self.anchor = length, anchor
         self._up = self._down = np.zeros(0, dtype=np.uint64)
 
-    def find(self, raw: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """(places, hashes) such that every ``length`` bytes of ``raw`` hold one of them."""
+    def find(self, raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(hashes, places, first, last): the anchors, and the starts of the strings that each one stands for.
+
+        Every string of ``length`` bytes belongs to the first of its smallest
+        hashes, which depends on nothing but the string.
+        """
         n, k = len(raw), self.anchor
         if n < self.length:
-            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+            return (np.zeros(0, dtype=np.int64),) * 4
         if len(self._up) <= n:
             self._up, self._down = _powers(_BASE, 2 * n), _powers(_INVERSE, 2 * n)
         sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTES[np.frombuffer(raw, np.uint8)] * self._up[:n])])
@@ -70,7 +74,21 @@ class Anchors:
         least = _slide(h, width, np.minimum)
         edge = np.zeros(width - 1, dtype=np.uint64)
         chosen = np.flatnonzero(h == _slide(np.concatenate([edge, least, edge]), width, np.maximum))
-        return chosen, h[chosen].view(np.int64)
+        # Starts in a row with one smallest hash form a run; an anchor stands for part of one run.
+        first = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
+        last = np.append(first[1:], len(least)) - 1
+        values, name = np.unique(least[first], return_inverse=True)
+        order = np.argsort(name * n + first)
+        own = np.searchsorted(values, h[chosen])
+        run = order[np.searchsorted((name * n + first)[order], own * n + chosen, "right") - 1]
+        by_hash = np.lexsort((chosen, own))
+        before = np.full(len(chosen), -1)
+        equal = own[by_hash][1:] == own[by_hash][:-1]
+        before[by_hash[1:][equal]] = chosen[by_hash[:-1][equal]]
+        low = np.maximum(np.maximum(chosen - width + 1, before + 1), first[run])
+        high = np.minimum(chosen, last[run])
+        some = low <= high
+        return h[chosen][some].view(np.int64), chosen[some], low[some], high[some]
 
 
 def repeated_starts(groups: np.ndarray, excerpts: list[bytes], lead: np.ndarray, copies: np.ndarray, length: int, anchor: int) -> np.ndarray:
@@ -124,14 +142,14 @@ def _repeated_filter(rows: DataFrame, length: int, anchor: int, bits: int) -> np
         anchors = Anchors(length, anchor)
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            found = [anchors.find(t.encode("utf-8", "surrogatepass"))[1] for t in batch.column("text").to_pylist() if t]
+            found = [anchors.find(t.encode("utf-8", "surrogatepass"))[0] for t in batch.column("text").to_pylist() if t]
             hashes, n = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
             return pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(n)], ["hash", "n"])
 
         return step
 
     counted = map_batches(rows.select("text"), start, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    slots = counted.filter("n > 1").select(F.shiftrightunsigned("hash", 64 - bits).alias("slot")).distinct()
+    slots = counted.filter("n > 1").select(F.col("hash").bitwiseAND((1 << bits) - 1).alias("slot")).distinct()
     flags = np.zeros(1 << bits, dtype=bool)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,27 +167,32 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
     kept = spark.sparkContext.broadcast(_repeated_filter(docs, length, anchor, bits))
     before = length - anchor
 
-    def excerpts():
+    def excerpts(whole: bool):
         anchors, flags = Anchors(length, anchor), kept.value
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             out = []
             for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
                 raw = (text or "").encode("utf-8", "surrogatepass")
-                places, hashes = anchors.find(raw)
-                slot = hashes.view(np.uint64) >> np.uint64(64 - bits)
-                hit = (flags[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8)) & 1
-                for at, h in zip(places[hit > 0].tolist(), hashes[hit > 0].tolist()):
-                    low = max(0, at - before)
-                    cut = raw[low:at + length]
-                    out.append((h, xxhash.xxh3_64_intdigest(cut, at - low) - (1 << 63), at - low, cut, key, low))
-            columns = list(zip(*out)) or [()] * 6
-            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.int64()]
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["hash", "excerpt", "lead", "bytes", "key", "low"])
+                hashes, places, first, last = anchors.find(raw)
+                slot = hashes & ((1 << bits) - 1)  # the low bits: anchors have small hashes
+                hit = (flags[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1
+                for h, at, low, high in zip(*(x[hit > 0].tolist() for x in (hashes, places, first, last))):
+                    cut = raw[low:high + length]
+                    name = xxhash.xxh3_64_intdigest(cut, at - low) - (1 << 63)
+                    out.append((h, name, at - low, cut) if whole else (h, name, key, low))
+            columns = list(zip(*out)) or [()] * 4
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary() if whole else pa.int64()]
+            names = ["hash", "excerpt", *(("lead", "bytes") if whole else ("key", "low"))]
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
         return step
 
-    cuts = map_batches(docs.select("key", "text"), excerpts, "hash long, excerpt long, lead int, bytes binary, key long, low long").checkpoint(eager=True)
+    # The texts are read twice: once for the excerpts themselves, which are many
+    # bytes but few different ones, and once for where each of them lies.
+    texts = docs.select("key", "text")
+    cuts = map_batches(texts, lambda: excerpts(True), "hash long, excerpt long, lead long, bytes binary")
+    lying = map_batches(texts, lambda: excerpts(False), "hash long, excerpt long, key long, low long")
     distinct = cuts.groupBy("hash", "excerpt").agg(F.count("*").alias("copies"), F.first("lead").alias("lead"), F.first("bytes").alias("bytes"))
 
     def induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +218,7 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
 
     sorted_cuts = distinct.repartition("hash").sortWithinPartitions("hash").select("hash", "excerpt", "copies", "lead", "bytes")
     repeats = sorted_cuts.mapInArrow(induce, "hash long, excerpt long, start long, end long")
-    return cuts.select("hash", "excerpt", "key", "low").join(repeats, ["hash", "excerpt"]).select(
+    return lying.join(repeats, ["hash", "excerpt"]).select(
         "key", (F.col("low") + F.col("start")).alias("start"), (F.col("low") + F.col("end")).alias("end")
     )
 
