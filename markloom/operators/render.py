@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+from markloom.functions import dita as D
 from markloom.functions import markdown as MD
 from markloom.functions import markup as M
 from markloom.functions.paths import without_last_suffix
 from markloom.operators import simplify as S
+from markloom.operators.convert import stage_and_message
 from markloom.session import ship_package
 
 BOOLEANS = (True, False)
@@ -102,17 +104,20 @@ def _messy(html: pd.Series, style: pd.DataFrame) -> pd.Series:
     return pd.Series([_render_messy(M.parse_html(h or ""), s) for h, s in zip(html, styles)])
 
 
+def _pair(html: str, style: dict) -> tuple[str, str, bool]:
+    """Messy text, simplified page and whether the second pass kept all text, from one parse."""
+    tree, removed = M.parse_html(html), []
+    messy = _render_messy(tree, style)
+    simplified = S.simplify_tree(S.prune_tree(tree), removed=removed)
+    return messy, M.serialize(simplified), not M.remove_ws("".join(removed))
+
+
 def _pair_udf():
     """Arrow UDF: (html, style) -> messy text and simplified page, from one parse of each page."""
 
     @pandas_udf(_PAIR_TYPE)
     def run(html: pd.Series, style: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        for h, s in zip(html, style.to_dict("records")):
-            tree, removed = M.parse_html(h or ""), []
-            messy = _render_messy(tree, s)
-            simplified = S.simplify_tree(S.prune_tree(tree), removed=removed)
-            rows.append((messy, M.serialize(simplified), not M.remove_ws("".join(removed))))
+        rows = [_pair(h or "", s) for h, s in zip(html, style.to_dict("records"))]
         return pd.DataFrame(rows, columns=["messy", "simplified", "preserved"])
 
     return run.asNondeterministic()
@@ -157,6 +162,37 @@ def markup_training_pairs(pages: DataFrame, seed: int = 0) -> DataFrame:
     return pairs.select("path", "p.messy", "p.simplified", "p.preserved", "heading_style", "bullets")
 
 
+def _topic_pair_udf():
+    """Arrow UDF: (DITA text, style) -> messy text and simplified HTML, or the error that prevents them."""
+
+    @pandas_udf("struct<messy:string, simplified:string, error:string>")
+    def run(content: pd.Series, style: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        for text, s in zip(content, style.to_dict("records")):
+            topic = D.convert_document(text.encode("utf-8"), normalize=False, markdown=False)
+            pair = _pair(topic["html"], s)[:2] if topic["html"] else (None, None)
+            rows.append((*pair, next(iter(topic["errors"]), None)))
+        return pd.DataFrame(rows, columns=["messy", "simplified", "error"])
+
+    return run.asNondeterministic()
+
+
+def topic_training_pairs(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """(messy Markdown, simplified HTML) of each DITA document (corpus_path, root, content).
+
+    ``outcome`` is 'pair', or 'failure' with the stage and message of what went wrong.
+    """
+    ship_package(docs.sparkSession)
+    styled = docs.select("corpus_path", "root", "content", *style_columns(F.col("corpus_path"), seed))
+    style = F.struct(*[F.col(c) for c in STYLE_COLUMNS])
+    made = styled.withColumn("p", _topic_pair_udf()(F.col("content"), style)).select("*", "p.*")
+    stage, message = stage_and_message("error")
+    return made.select(
+        F.when(F.col("error").isNull(), "pair").otherwise("failure").alias("outcome"),
+        "corpus_path", "root", "messy", "simplified", "heading_style", "bullets", stage.alias("stage"), message.alias("message"),
+    )
+
+
 def write_training_pairs(pairs: DataFrame, out_path: str) -> None:
     """Store the pairs as one Parquet table."""
     pairs.write.mode("overwrite").parquet(out_path)

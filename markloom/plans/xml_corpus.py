@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from markloom.operators import extract as X
 from markloom.functions.text import content_digest, header_gate
+from markloom.operators.licenses import license_conflicts
 from markloom.plans.sql_common import CLASSIFIED, EXCLUSIONS, XML_CANDIDATES
 from markloom.session import read_table, shared_dir
 from markloom.sources.editions import publish
@@ -381,6 +382,31 @@ from d group by content having count(distinct max_stars_repo_name) >= 2
 """
 
 
+def license_conflicts_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Corpus documents whose text was also published under licenses their repository does not name."""
+    return license_conflicts(source_rows(spark, base_dir), exclusion_names(spark, base_dir))
+
+
+LICENSE_CONFLICTS_SQL = (
+    XML_CANDIDATES
+    + """,
+documents as (
+  select corpus_path, content,
+         list_sort(list_distinct(list_filter(coalesce(max_stars_repo_licenses, []), lambda x: x is not null))) as own_licenses
+  from corpus
+),
+published as (
+  select distinct content, max_stars_repo_name as repo, unnest(max_stars_repo_licenses) as license
+  from repo_files where content is not null
+)
+select corpus_path, own_licenses, list_sort(list(distinct license)) as other_licenses, count(distinct repo) as repos
+from documents join published using (content)
+where license is not null and not list_contains(own_licenses, license)
+group by corpus_path, own_licenses
+"""
+)
+
+
 # --- sketches -------------------------------------------------------------------
 
 # Theta sketches keep every hash while a group holds fewer than 2^lg_k distinct

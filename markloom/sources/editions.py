@@ -7,10 +7,12 @@ by whoever owns the folder.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def publish(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
@@ -18,7 +20,11 @@ def publish(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     edition = uuid.uuid4().hex
     rows.write.partitionBy(*partition_by).parquet(f"{folder}/editions/{edition}")
-    entry = spark.range(1).select(F.lit(edition).alias("edition"), F.current_timestamp().alias("published_at"))
+    entry = spark.range(1).select(
+        F.lit(edition).alias("edition"), F.current_timestamp().alias("published_at"),
+        # An edition without rows may have no file that tells its columns.
+        F.lit(rows.schema.json()).alias("columns"),
+    )
     entry.coalesce(1).write.mode("append").parquet(f"{folder}/log")
     return current(spark, folder)
 
@@ -26,4 +32,5 @@ def publish(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
 def current(spark: SparkSession, folder: str) -> DataFrame:
     """The latest edition of the table in ``folder``."""
     latest = spark.read.parquet(f"{folder}/log").orderBy(F.desc("published_at")).first()
-    return spark.read.parquet(f"{folder}/editions/{latest['edition']}")
+    columns = StructType.fromJson(json.loads(latest["columns"]))
+    return spark.read.schema(columns).parquet(f"{folder}/editions/{latest['edition']}")
