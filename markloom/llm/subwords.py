@@ -79,16 +79,27 @@ class WordSubwords:
 
     def encode_words(self, words: pa.DictionaryArray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The same for texts split at white space; text i has the words from ``first[i]`` to ``first[i + 1]``."""
+        pool, sizes = self.encode_distinct(words.dictionary)
+        places, bounds = spread(words, first, sizes)
+        return pool[places], bounds
+
+    def encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in one array, and how many each word has."""
         if len(self._known) > REMEMBERED:
             self._known = {"": b""}
-        distinct = words.dictionary.to_pylist()
+        distinct = words.to_pylist()
         self._learn([c for c in distinct if c not in self._known])
         coded = [self._known[c] for c in distinct]
-        pool = np.frombuffer(b"".join(coded), dtype="<u4")
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
-        starts = np.cumsum(sizes) - sizes
-        at = words.indices.to_numpy(zero_copy_only=False)
-        n = sizes[at]
-        ends = np.concatenate([[0], np.cumsum(n)])
-        ids = pool[np.repeat(starts[at] - ends[:-1], n) + np.arange(ends[-1])]
-        return ids, ends[first]
+        return np.frombuffer(b"".join(coded), dtype="<u4"), np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+
+
+def spread(words: pa.DictionaryArray, first: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each id of running text lies among the distinct words' ids, and the bounds of each text.
+
+    Text i has the words from ``first[i]`` to ``first[i + 1]``.
+    """
+    starts = np.cumsum(sizes) - sizes
+    at = words.indices.to_numpy(zero_copy_only=False)
+    n = sizes[at]
+    ends = np.concatenate([[0], np.cumsum(n)])
+    return np.repeat(starts[at] - ends[:-1], n) + np.arange(ends[-1]), ends[first]

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from markloom.llm import decontaminate, language, language_model, packing, personal_data, repeats, secrets, simhash, topk, toxicity
 from markloom.llm.components import connected_components
 from markloom.llm.subwords import WordSubwords
+from markloom.llm.word_tree import collect_tree, count_nodes
 
 SCHEMA = "doc_id long, text string, lang string, row string, fp string, bucket string, words string"
 ODD = [(None, "no id at all"), (900, None), (901, ""), (902, " \t\n"), (903, "x" * 30_000), (904, "tie tie"), (904, "tie tie"), (905, "é́ ΣΑΣ 日本 \0 |")]
@@ -95,7 +97,6 @@ def test_components_of_a_long_chain(spark):
 
 def test_subwords_equal_the_tokenizer_library():
     from tokenizers import Tokenizer
-    import pyarrow as pa
 
     path = packing.default_tokenizer()
     texts = ["Don't  stop it's", "<|endoftext|> a<|startoftext|>b", "12½ 'S''s ''sa", "日本語 é a ́b", "a\0b \0", "", "İ ß ẞ ª µ", "x_y-z!! $$ 'll'd\n\ta"]
@@ -245,6 +246,22 @@ def test_language_model_scores(spark, docs):
         assert got[i]["score"] < 0
 
 
+@pytest.mark.parametrize("limit", [3, 1000])
+def test_ways_to_continue_a_word_add_up_to_one(spark, limit):
+    coder = WordSubwords(packing.default_tokenizer())
+    counted = spark.createDataFrame([("xqzv", 5), ("xqzvk", 2), ("xqj", 1), ("q", 7)], "word string, n long")
+    tree = collect_tree(count_nodes(counted, packing.default_tokenizer()), np.full(coder.size, 0.25), limit)
+    known, _ = coder.encode_distinct(pa.array(["xqzv"]))
+    assert len(known) > 1
+    for size in range(1, len(known) + 1):
+        every = np.arange(coder.size)
+        ids = np.hstack([np.tile(known[:size], (coder.size, 1)), every[:, None]]).ravel()
+        _, share, weight, _ = tree.expect(ids, np.full(coder.size, size + 1))
+        onward = share[size::size + 1] + weight[size::size + 1] / coder.size
+        stop = tree.expect(known[:size], np.array([size]))[3][-1]
+        assert onward.sum() + np.exp(stop) == pytest.approx(1)
+
+
 def test_windows_score_each_place_once():
     sizes = [0, 1, 15, 16, 17, 100]
     bounds = np.concatenate([[0], np.cumsum(sizes)])
