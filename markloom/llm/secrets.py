@@ -4,7 +4,8 @@ Three patterns give the spans that always count: sensitive names with a value,
 access key ids and long hexadecimal strings.  Beyond them, a small lexer reads
 the text around every assignment sign into pairs of a name and a literal,
 follows constants (``x = "…"`` then ``password = x``, and joined strings), and
-scores each literal by how sensitive the name is that it ends up under.
+scores each literal by how sensitive the name is that it ends up under.  Private
+keys in PEM form count wherever they stand.
 """
 
 from __future__ import annotations
@@ -12,12 +13,13 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markloom.llm.common import map_batches, outside, prepare, texts
+from markloom.llm.common import map_batches, prepare, texts
 from markloom.session import read_table
 
 BASE_KINDS = ("assign", "access", "hex")
@@ -36,8 +38,17 @@ SENSITIVE = {
     "key": 1.5, "signature": 1.0, "bearer": 2.5, "session": 1.0, "dsn": 1.5, "salt": 1.5,
 }
 # Values that stand for a secret without being one.
-PLACEHOLDER = re.compile(r"(?i)(?:x+|\*+|changeme|example|none|null|true|false|your[_-].*|<.*>|\$\{.*\}|\{\{.*\}\})")
+PLACEHOLDER = re.compile(r"(?i)(?:x+|\*+|changeme|example|none|null|true|false|your[ _-].*|<.*>|\$\{.*\}|\{\{.*\}\})")
 THRESHOLD = 4.0
+# What a space takes from a value's score: passphrases have some, but so do descriptions.
+SPACED = 1.5
+
+_PEM_HEADER = re.compile(r"-----BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----")
+# A key up to its last line or, where that is missing, as far as its long lines go.
+_PEM = re.compile(
+    _PEM_HEADER.pattern + r"(?:(?:[^-]+|-(?!----))*+-----END (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----"
+    r"|(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{16,}+)++)"
+)
 
 _SIGN = re.compile(r"[=:]")
 _NAME_END = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]{0,99})["'\]]*[ \t]*(?::[ \t]*[A-Za-z]{1,20}[ \t]*)?\Z""")
@@ -46,12 +57,13 @@ _JOIN = re.compile(r"""[ \t]*[+.][ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
-def pairs(text: str) -> list[tuple[str, list[tuple[int, int]], bool]]:
-    """(name, parts, quoted) of each assignment: the spans that make up its value, in order.
+def pairs(text: str) -> list[tuple[str, list]]:
+    """(name, value) of each assignment: the value lists the spans that make it up, in order.
 
-    A part that is a name assigned earlier is replaced by that name's parts.
+    A name assigned earlier stands in the list as that name's own value, so that
+    constants built from one another take no more room than the text; see ``parts_of``.
     """
-    constants: dict[str, list[tuple[int, int]]] = {}
+    constants: dict[str, list] = {}
     out = []
     done = 0
     for sign in _SIGN.finditer(text):
@@ -66,31 +78,69 @@ def pairs(text: str) -> list[tuple[str, list[tuple[int, int]], bool]]:
         parts = [value.span(group)]
         end = value.end()
         if not quoted and value[3] in constants:
-            parts, quoted = constants[value[3]], True
+            parts, quoted = [constants[value[3]]], True
         while more := _JOIN.match(text, end) if quoted else None:
             group = more.lastindex
-            parts = parts + (constants.get(more[3], []) if group == 3 else [more.span(group)])
+            parts.append(constants.get(more[3], []) if group == 3 else more.span(group))
             end = more.end()
         done = end
         if quoted:
-            constants[name[1]] = parts[:50]
-        out.append((name[1], parts, quoted))
+            constants[name[1]] = parts
+        out.append((name[1], parts))
     return out
 
 
+def parts_of(value: list) -> list[tuple[int, int]]:
+    """Every different span of a value from ``pairs``, in order."""
+    found, met, left = {}, set(), [value]
+    while left:
+        part = left.pop()
+        if isinstance(part, tuple):
+            found[part] = None
+        elif id(part) not in met:
+            met.add(id(part))
+            left += reversed(part)
+    return list(found)
+
+
 def _bits(value: str) -> float:
     """Entropy of the value's characters, in bits a character."""
     n = len(value)
     return -sum(c / n * math.log2(c / n) for c in Counter(value).values())
 
 
+def name_weight(name: str) -> float:
+    """How strongly a name suggests a secret; 0 for most."""
+    parts = {p.lower() for p in _PART.findall(name)} | {name.lower().replace("_", "").replace("-", "")}
+    return sum(SENSITIVE.get(p, 0.0) for p in parts)
+
+
 def sensitivity(name: str, value: str) -> float:
     """Score of a literal: the weights of its name's parts plus the value's randomness."""
-    if len(value) < 6 or " " in value or PLACEHOLDER.fullmatch(value):
+    if _PEM_HEADER.search(value):
+        return 2 * THRESHOLD
+    if len(value) < 6 or PLACEHOLDER.fullmatch(value):
         return 0.0
-    parts = {p.lower() for p in _PART.findall(name)} | {name.lower().replace("_", "").replace("-", "")}
-    by_name = sum(SENSITIVE.get(p, 0.0) for p in parts)
-    return by_name + min(3.0, _bits(value)) if by_name else 0.0
+    by_name = name_weight(name)
+    return by_name + min(3.0, _bits(value)) - SPACED * (" " in value) if by_name else 0.0
+
+
+def _left_over(spans: Iterable[tuple[int, int]], taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The stretches of ``spans`` that lie outside ``taken``; overlapping spans become one."""
+    taken = sorted(taken)
+    out, done, i = [], 0, 0
+    for start, end in sorted(spans):
+        at = max(start, done)
+        while at < end:
+            while i < len(taken) and taken[i][1] <= at:
+                i += 1
+            cover = taken[i] if i < len(taken) and taken[i][0] < end else (end, end)
+            if at < cover[0]:
+                goes_on = start < done == at and out and out[-1][1] == at
+                out.append((out.pop()[0] if goes_on else at, cover[0]))
+            at = cover[1]
+        done = max(done, end)
+    return out
 
 
 def spans_of(text: str) -> list[tuple[str, int, int]]:
@@ -98,12 +148,13 @@ def spans_of(text: str) -> list[tuple[str, int, int]]:
     base = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
     base += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     base += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    literals = {
-        span for name, parts, _ in pairs(text)
-        if sensitivity(name, "".join(text[s:e] for s, e in parts)) >= THRESHOLD
-        for span in parts if span[1] > span[0]
-    }
-    more = outside([("literal", s, e) for s, e in literals], base)
+    literals = {m.span() for m in _PEM.finditer(text)}
+    for name, value in pairs(text):
+        if name_weight(name):
+            parts = parts_of(value)
+            if sensitivity(name, "".join(text[s:e] for s, e in parts)) >= THRESHOLD:
+                literals.update(parts)
+    more = [("literal", s, e) for s, e in _left_over(literals, [b[1:] for b in base])]
     return sorted(base + more, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

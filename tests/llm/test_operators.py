@@ -195,6 +195,20 @@ def test_secrets_follow_constants():
     assert [text[s:e] for k, s, e in secrets.spans_of(text) if k == "literal"] == ["Zq9fK2mmP0s7", "abc", "DEF123xyz", "hunter2hunter"]
 
 
+def test_secrets_of_several_words_and_parts():
+    # Made-up keys and passphrases.
+    literals = lambda text: [text[s:e] for k, s, e in secrets.spans_of(text) if k == "literal"]
+    key = "-----BEGIN PRIVATE KEY-----\\n" + "MIIEvQ+/" * 8 + "\\n-----END PRIVATE KEY-----\\n"
+    assert literals(f'{{"type": "x", "private_key": "{key}"}}') == [key]
+    block = key.replace("\\n", "\n").strip()
+    assert literals(f"some file\n{block}\nmore") == [block]
+    assert literals('passphrase = "correct horse battery staple"') == ["correct horse battery staple"]
+    assert literals('password = "correct horse battery staple"') == [" horse battery staple"]
+    assert literals('title = "correct horse battery staple"\npassword = "your password here"') == []
+    parts = [f"p{i}Zq" for i in range(80)]
+    assert literals("x = " + " + ".join(f'"{p}"' for p in parts) + "\ny = x + x\ndb_pwd = y\n") == parts
+
+
 def test_weak_supervision_keeps_agreeing_candidates():
     counts = {("email", (1, 0, 0, 1, 0, 0)): 50, ("ip", (1, 0, 0, 0, 0, -1)): 5, ("local_phone", (0, 0, 0, 1, 0, 0)): 20, ("bad_card", (0, -1, 0, 0, 0, -1)): 30}
     model = personal_data.estimate(counts)
