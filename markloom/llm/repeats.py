@@ -10,6 +10,10 @@ by column from the right: the order at one column is induced from the order at
 the next by a stable sort on one byte, and the common-prefix lengths of
 neighbours are carried along.  Neighbours that share ``length`` bytes repeat.
 Spark's shuffles hold the excerpts on disk between the steps.
+
+An anchor in a line that very many texts carry has too many excerpts for one
+task.  There, the strings of ``length`` bytes are hashed one by one and counted
+by hash, which spreads them over all tasks whatever they have in common.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ from markloom.session import read_table
 LENGTH = 200
 ANCHOR = 40
 FILTER_BITS = 27
+# An anchor that occurs more often than this is crowded: its strings are counted, not sorted in one task.
+CROWDED = 20_000
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
@@ -135,8 +141,12 @@ def _runs(flags: np.ndarray, length: int) -> list[tuple[int, int]]:
     return list(zip(at[np.concatenate([[0], cut + 1])].tolist(), (at[np.concatenate([cut, [len(at) - 1]])] + length).tolist()))
 
 
-def _repeated_filter(rows: DataFrame, length: int, anchor: int, bits: int) -> np.ndarray:
-    """A bit for each hash slot that a repeated anchor falls into; 2 ** (bits - 3) bytes whatever the input."""
+def _repeated_filter(rows: DataFrame, length: int, anchor: int, bits: int, crowded: int) -> tuple[np.ndarray, np.ndarray]:
+    """A bit for each hash slot that a repeated anchor falls into, and the sorted hashes of crowded anchors.
+
+    The bits take 2 ** (bits - 3) bytes whatever the input; of crowded anchors
+    there is at most one for each ``crowded`` anchors of the texts.
+    """
 
     def start():
         anchors = Anchors(length, anchor)
@@ -149,26 +159,53 @@ def _repeated_filter(rows: DataFrame, length: int, anchor: int, bits: int) -> np
         return step
 
     counted = map_batches(rows.select("text"), start, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    slots = counted.filter("n > 1").select(F.col("hash").bitwiseAND((1 << bits) - 1).alias("slot")).distinct()
-    flags = np.zeros(1 << bits, dtype=bool)
+    slots = counted.filter("n > 1").select(
+        F.col("hash").bitwiseAND((1 << bits) - 1).alias("slot"), F.when(F.col("n") > crowded, F.col("hash")).alias("crowd")
+    ).distinct()
+    flags, crowds = np.zeros(1 << bits, dtype=bool), [np.zeros(0, dtype=np.int64)]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([batch.column("slot").to_numpy().astype("<u4").tobytes()])], ["slots"])
+            crowd = batch.column("crowd").drop_null().to_numpy().astype("<i8")
+            packed = [batch.column("slot").to_numpy().astype("<u4").tobytes(), crowd.tobytes()]
+            yield pa.RecordBatch.from_arrays([pa.array([p]) for p in packed], ["slots", "crowds"])
 
-    for r in slots.mapInArrow(pack, "slots binary").toLocalIterator():
+    for r in slots.mapInArrow(pack, "slots binary, crowds binary").toLocalIterator():
         flags[np.frombuffer(r["slots"], "<u4")] = True
-    return np.packbits(flags)
+        crowds.append(np.frombuffer(r["crowds"], "<i8"))
+    return np.packbits(flags), np.sort(np.concatenate(crowds))
 
 
-def repeated_ranges(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, bits: int = FILTER_BITS) -> DataFrame:
-    """(key, start, end): byte ranges of each text (columns key, text) covered by repeated strings; they may overlap."""
+def _counted_repeats(distinct: DataFrame, length: int) -> DataFrame:
+    """(hash, excerpt, start, end) like the sorted excerpts give, from counts of each string's hash.
+
+    All strings of an excerpt hold its anchor, so those that repeat cover one range.
+    """
+    excerpts = distinct.select("hash", "excerpt", "copies", "bytes").checkpoint(eager=True)
+    each = excerpts.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("bytes") - length)))
+    strings = each.select("hash", "excerpt", "copies", "start", F.xxhash64(F.substring("bytes", F.col("start") + 1, F.lit(length))).alias("string"))
+    repeated = strings.groupBy("hash", "string").agg(F.sum("copies").alias("n")).filter("n > 1").select("hash", "string")
+    return strings.join(repeated, ["hash", "string"]).groupBy("hash", "excerpt").agg(
+        F.min("start").cast("long").alias("start"), (F.max("start") + length).cast("long").alias("end")
+    )
+
+
+def repeated_ranges(
+    docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, bits: int = FILTER_BITS, crowded: int = CROWDED
+) -> DataFrame:
+    """(key, start, end): byte ranges of each text (columns key, text) covered by repeated strings; they may overlap.
+
+    ``crowded`` bounds the excerpts that one task holds for an anchor and does not change results.
+    """
     spark = docs.sparkSession
-    kept = spark.sparkContext.broadcast(_repeated_filter(docs, length, anchor, bits))
+    found = _repeated_filter(docs, length, anchor, bits, crowded)
+    any_crowded = len(found[1]) > 0
+    kept = spark.sparkContext.broadcast(found)
     before = length - anchor
 
-    def excerpts(whole: bool):
-        anchors, flags = Anchors(length, anchor), kept.value
+    def excerpts(whole: bool, crowd: bool | None = None):
+        """Excerpts of crowded anchors, of the others, or (None) of both."""
+        anchors, (flags, crowds) = Anchors(length, anchor), kept.value
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             out = []
@@ -177,6 +214,9 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
                 hashes, places, first, last = anchors.find(raw)
                 slot = hashes & ((1 << bits) - 1)  # the low bits: anchors have small hashes
                 hit = (flags[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1
+                if crowd is not None and len(crowds):
+                    at = np.minimum(np.searchsorted(crowds, hashes), len(crowds) - 1)
+                    hit = hit * ((crowds[at] == hashes) == crowd)
                 for h, at, low, high in zip(*(x[hit > 0].tolist() for x in (hashes, places, first, last))):
                     cut = raw[low:high + length]
                     name = xxhash.xxh3_64_intdigest(cut, at - low) - (1 << 63)
@@ -191,9 +231,11 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
     # The texts are read twice: once for the excerpts themselves, which are many
     # bytes but few different ones, and once for where each of them lies.
     texts = docs.select("key", "text")
-    cuts = map_batches(texts, lambda: excerpts(True), "hash long, excerpt long, lead long, bytes binary")
+    def distinct(crowd: bool) -> DataFrame:
+        cuts = map_batches(texts, lambda: excerpts(True, crowd), "hash long, excerpt long, lead long, bytes binary")
+        return cuts.groupBy("hash", "excerpt").agg(F.count("*").alias("copies"), F.first("lead").alias("lead"), F.first("bytes").alias("bytes"))
+
     lying = map_batches(texts, lambda: excerpts(False), "hash long, excerpt long, key long, low long")
-    distinct = cuts.groupBy("hash", "excerpt").agg(F.count("*").alias("copies"), F.first("lead").alias("lead"), F.first("bytes").alias("bytes"))
 
     def induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -216,8 +258,10 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
         if held is not None and held.num_rows:
             yield solve(held)
 
-    sorted_cuts = distinct.repartition("hash").sortWithinPartitions("hash").select("hash", "excerpt", "copies", "lead", "bytes")
+    sorted_cuts = distinct(False).repartition("hash").sortWithinPartitions("hash").select("hash", "excerpt", "copies", "lead", "bytes")
     repeats = sorted_cuts.mapInArrow(induce, "hash long, excerpt long, start long, end long")
+    if any_crowded:
+        repeats = repeats.union(_counted_repeats(distinct(True), length))
     return lying.join(repeats, ["hash", "excerpt"]).select(
         "key", (F.col("low") + F.col("start")).alias("start"), (F.col("low") + F.col("end")).alias("end")
     )
@@ -233,18 +277,18 @@ def _cuts(hashes: np.ndarray, rows: int = 4096) -> list[tuple[int, int]]:
     return out
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, crowded: int = CROWDED) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for every row of ``docs`` (doc_id, text).
 
     Every byte of a text, in UTF-8, that lies in a string of ``length`` bytes
     which also starts elsewhere, in the same text or another, is removed;
     ``kept`` is the rest.  A repeated row repeats all strings of its text.  A
-    null text is empty.
+    null text is empty.  For ``crowded`` see ``repeated_ranges``.
     """
     prepare(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = rows.withColumn("key", F.xxhash64("doc_id", "text"))
-    ranges = repeated_ranges(rows, length).distinct().groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    ranges = repeated_ranges(rows, length, crowded=crowded).distinct().groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
     def start():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -288,7 +288,8 @@ def test_windows_score_each_place_once():
     assert first[1, 8:].tolist() == list(range(bounds[5] + 15, bounds[5] + 31))
 
 
-def test_repeated_bytes_are_removed(spark):
+@pytest.mark.parametrize("crowded", [1, 3, repeats.CROWDED])
+def test_repeated_bytes_are_removed(spark, crowded):
     rng = random.Random(9)
     length = repeats.LENGTH
     passage, other = words(rng, 80), words(rng, 60)
@@ -296,6 +297,8 @@ def test_repeated_bytes_are_removed(spark):
         passage, words(rng, 30) + passage[20:] + words(rng, 30), passage[:150] + "#" + passage[151:], other + "é" + other, "ab" * 400, "z" * 450,
         words(rng, 300), passage[5:5 + length], passage[7:6 + length], "", None, "ab" * 150 + "c", other[3:], "q" * length,
     ]
+    # A line too short to count, in different surroundings.
+    texts += [words(rng, 40) + other[:180] + words(rng, 40) for _ in range(9)]
     rows = [(i, t) for i, t in enumerate(texts)] + [(50, words(rng, 70)), (51, "short")] * 2
     raws = [(t or "").encode() for _, t in rows]
     starts = Counter(r[j:j + length] for r in raws for j in range(len(r) - length + 1))
@@ -306,7 +309,7 @@ def test_repeated_bytes_are_removed(spark):
             gone[j:j + length] |= starts[r[j:j + length]] > 1
         spans = int((np.diff(np.concatenate([[0], gone.astype(int)])) == 1).sum())
         want[(i, len(r), int(gone.sum()), spans, bytes(np.frombuffer(r, np.uint8)[~gone]))] += 1
-    got = Counter((r[0], r[1], r[2], r[3], bytes(r[4])) for r in repeats.without_repeats(table(spark, rows)).collect())
+    got = Counter((r[0], r[1], r[2], r[3], bytes(r[4])) for r in repeats.without_repeats(table(spark, rows), crowded=crowded).collect())
     assert got == want
     assert repeats.without_repeats(table(spark, [])).count() == 0
 
