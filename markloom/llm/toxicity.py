@@ -2,7 +2,8 @@
 
 Texts are folded first: letters to lower case without accents, look-alike
 letters of other scripts and digits written for letters to the letter meant,
-everything else to spaces.  An Aho-Corasick automaton then finds the lexicon's
+marks and invisible characters inside words to nothing, everything else but
+letters to spaces.  An Aho-Corasick automaton then finds the lexicon's
 terms.  Matches inside an exception phrase do not count, the weights of the
 rest are summed and set against the text's length, and a logistic curve turns
 both figures into a score.
@@ -39,22 +40,24 @@ PREFIXES = range(4, 9)
 MIN_WEIGHT = 3.0
 
 
-def _fold_table() -> dict[int, str]:
-    table = {}
-    for code in [*range(0x250), *range(0x370, 0x530)]:
+class _Folding(dict):
+    """What each character of a decomposed text becomes, filled as characters are met; None drops one."""
+
+    def __missing__(self, code: int) -> str | None:
         c = chr(code).lower()
-        base = unicodedata.normalize("NFKD", c)[:1]
-        base = SUBSTITUTES.get(base) or LOOKALIKES.get(base, base)
-        table[code] = base if base.isalpha() else " "
-    return table
+        c = SUBSTITUTES.get(c) or LOOKALIKES.get(c, c)
+        # Combining marks and invisible characters would split a word.
+        unseen = unicodedata.category(chr(code))[0] == "M" or unicodedata.category(chr(code)) == "Cf"
+        self[code] = None if unseen else c if c.isalpha() else " "
+        return self[code]
 
 
-_FOLD = _fold_table()
+_FOLD = _Folding()
 
 
 def fold(text: str) -> str:
     """The text as the lexicon sees it, with a space at both ends."""
-    return f" {text.translate(_FOLD)} "
+    return f" {unicodedata.normalize('NFKD', text).translate(_FOLD)} "
 
 
 @dataclass

@@ -231,6 +231,13 @@ def test_toxicity_learns_folded_terms_and_exceptions(spark):
     assert sum(r["predicted"] == (r["doc_id"] % 4 == 0) for r in held) >= 0.97 * len(held)
 
 
+@pytest.mark.parametrize("text", [
+    "“grobnik”", "a—grobnik…", "ｇｒｏｂｎｉｋ", "𝐠𝐫𝐨𝐛𝐧𝐢𝐤", "gro\u200bb\u00adnik", "g\u0336r\u0336obnik", "GRÖBNÍK", "(gr0bn1k)", "🙂grobnik🙂",
+])
+def test_toxic_words_are_met_in_any_writing(text):
+    assert " grobnik " in toxicity.fold(text)
+
+
 def test_languages_of_held_out_rows(spark):
     rng = random.Random(7)
     stems = {"aa": "ka le mi no pu".split(), "bb": "sta gre fli dro cku".split()}
