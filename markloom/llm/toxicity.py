@@ -107,26 +107,31 @@ def _terms(folded: str) -> set[str]:
     return {f" {w} " for w in words} | {f" {w[:n]}" for w in words for n in PREFIXES if len(w) >= n}
 
 
-def _sample(docs: DataFrame, labels: DataFrame, fit_rows: int) -> DataFrame:
-    """(text, toxic) of at most ``fit_rows`` labelled rows of each class, chosen by a hash of the id."""
+def _sample(docs: DataFrame, labels: DataFrame, fit_rows: int) -> tuple[DataFrame, np.ndarray]:
+    """(text, toxic) of at most ``fit_rows`` labelled rows of each class, chosen by a hash of the id.
+
+    With them comes how many labelled rows of its class, clean and toxic, each one stands for.
+    """
     known = labels.filter("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = None
     for value in (0, 1):
         part = known.filter(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
         chosen = part if chosen is None else chosen.union(part)
+    n = {r["toxic"]: r["count"] for r in known.filter("toxic in (0, 1)").groupBy(F.col("toxic").cast("int").alias("toxic")).count().collect()}
+    stands_for = np.array([max(1.0, n.get(value, 0) / fit_rows) for value in (0, 1)])
     # At most 2 * fit_rows rows of two numbers.
-    return docs.join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
+    return docs.join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic")), stands_for
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4) -> np.ndarray:
-    """Ridge logistic regression by Newton steps."""
+def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-4) -> np.ndarray:
+    """Ridge logistic regression by Newton steps over rows that count ``weight`` times."""
     x = np.column_stack([np.ones(len(x)), x])
     w = np.zeros(x.shape[1])
-    penalty = np.diag([1e-6, *[ridge] * (x.shape[1] - 1)]) * len(y)
+    penalty = np.diag([1e-6, *[ridge] * (x.shape[1] - 1)]) * weight.sum()
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        curved = x.T @ (x * (p * (1 - p) + 1e-9)[:, None]) + penalty
-        w = w + np.linalg.solve(curved, x.T @ (y - p) - penalty @ w)
+        curved = x.T @ (x * (weight * (p * (1 - p) + 1e-9))[:, None]) + penalty
+        w = w + np.linalg.solve(curved, x.T @ (weight * (y - p)) - penalty @ w)
     return w
 
 
@@ -137,7 +142,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
     rows of both classes the lexicon is empty and every score is near zero.
     """
     prepare(docs.sparkSession)
-    rows = _sample(docs, labels, fit_rows).checkpoint(eager=True)
+    rows, stands_for = _sample(docs, labels, fit_rows)
+    rows = rows.checkpoint(eager=True)
     n = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if not n.get(0) or not n.get(1):
         return ToxicityModel()
@@ -202,7 +208,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
     )
     model.exceptions = [r["phrase"] for r in spared if r["phrase"] not in weights]
     points = np.array(scored.select("toxic", "total", "density").collect(), dtype=float)
-    model.curve = tuple(float(v) for v in _logistic(points[:, 1:], points[:, 0]))
+    # Toxic rows are rarer among all labelled rows than in the sample.
+    model.curve = tuple(float(v) for v in _logistic(points[:, 1:], points[:, 0], stands_for[points[:, 0].astype(int)]))
     return model
 
 

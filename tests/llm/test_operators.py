@@ -231,6 +231,17 @@ def test_toxicity_learns_folded_terms_and_exceptions(spark):
     assert sum(r["predicted"] == (r["doc_id"] % 4 == 0) for r in held) >= 0.97 * len(held)
 
 
+@pytest.mark.parametrize("fit_rows", [60, 4000])
+def test_toxicity_scores_do_not_depend_on_the_sample_size(spark, fit_rows):
+    rng = random.Random(12)
+    # A tenth is toxic, half of that without any sign of it.
+    rows = [(i, words(rng, 20) + (" grobnik" if i % 20 == 0 else "")) for i in range(1200)]
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(table(spark, rows), labels, fit_rows)
+    plain, marked = (r["score"] for r in toxicity.score_toxicity(table(spark, [(1, "ba co"), (2, rows[0][1])]), model).orderBy("doc_id").collect())
+    assert 0.02 < plain < 0.1 and marked > 0.9
+
+
 @pytest.mark.parametrize("text", [
     "“grobnik”", "a—grobnik…", "ｇｒｏｂｎｉｋ", "𝐠𝐫𝐨𝐛𝐧𝐢𝐤", "gro\u200bb\u00adnik", "g\u0336r\u0336obnik", "GRÖBNÍK", "(gr0bn1k)", "🙂grobnik🙂",
 ])
