@@ -9,9 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from markloom.operators.extract import sized_broadcast
 from markloom.session import ensure_checkpoint_dir, ship_package
 
 SLICE_BYTES = 4_000_000
+MAX_BROADCAST = 100_000
 
 
 def prepare(spark: SparkSession) -> None:
@@ -51,6 +53,23 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: list[str], crowded: Column, spread: str) -> DataFrame:
+    """Add ``found``, a struct of the other columns of ``table``, to each row; null where a key is not there.
+
+    Keys are distinct in ``table`` and not null.  ``crowded`` tells its rows whose key very
+    many ``rows`` share: few enough to broadcast, so that these rows meet in no
+    single task.  The others join by a shuffle, where crowded rows are spread by ``spread``.
+    """
+    values = F.struct(*[c for c in table.columns if c not in keys])
+    entries = table.select(*keys, values.alias("found"))
+    crowd = table.filter(crowded).select(*keys, values.alias("crowd"))
+    marked = rows.join(sized_broadcast(crowd, MAX_BROADCAST), keys, "left").withColumn(
+        "side", F.when(F.col("crowd").isNotNull(), F.xxhash64(spread).bitwiseOR(F.lit(1))).otherwise(F.lit(0))
+    )
+    joined = marked.join(entries.withColumn("side", F.lit(0).cast("long")), [*keys, "side"], "left")
+    return joined.withColumn("found", F.coalesce("crowd", "found")).drop("side", "crowd")
+
+
 def texts(batch: pa.RecordBatch, name: str = "text") -> list[str]:
     """The texts of a batch, null as empty."""
     return [t or "" for t in batch.column(name).to_pylist()]
