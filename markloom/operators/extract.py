@@ -280,29 +280,28 @@ STORED_COLUMNS = (
 )
 
 
-def _stored(rows: DataFrame, columns: list[str], stored_as: str) -> DataFrame:
-    """Rows of a corpus store: the source text, its metadata and why it is not a document, if so."""
-    missing = [c for c in STORED_COLUMNS if c not in (*rows.columns, "stored_as", "metadata")]
-    return rows.select(
-        "*", F.lit(stored_as).alias("stored_as"), sidecar_json(columns).alias("metadata"),
-        *[F.lit(None).cast("string").alias(c) for c in missing],
-    ).select(*STORED_COLUMNS)
+def _store(candidates: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of a corpus store: source text, metadata and, for rows that are no documents, the reason.
+
+    Documents compete for their path.  A quarantined row has none and competes
+    only with repeated deliveries of itself, under a key that no path equals, so
+    one ranking serves both and the source is read once.
+    """
+    own = F.concat(F.lit("\u0000"), F.col("shard"), F.lit("#"), F.col("row_idx").cast("string"))
+    kept = latest_per_path(candidates.withColumn("_key", F.coalesce("corpus_path", own)), "_key")
+    stored_as = F.when(F.col("reason").isNull(), "document").otherwise("quarantine")
+    rows = kept.withColumns({"stored_as": stored_as, "metadata": sidecar_json(columns)})
+    return rows.select(*[c for c in STORED_COLUMNS if c in rows.columns])
 
 
 def xml_store(src: DataFrame, names: DataFrame) -> DataFrame:
     """Everything a markup corpus store holds: its documents and its quarantined rows."""
-    kept = _stored(xml_winners(src, names), src.columns, "document")
-    rejected = quarantined_rows(src, names).dropDuplicates(["shard", "row_idx"])
-    return kept.unionByName(_stored(rejected, src.columns, "quarantine"))
+    return _store(xml_candidates(src, names), src.columns)
 
 
 def readme_store(src: DataFrame, min_chars: int = README_MIN_CHARS) -> DataFrame:
     """Everything a README corpus store holds: its files and its quarantined rows."""
-    picked = readme_candidates(src, min_chars)
-    kept = latest_per_path(picked.filter(F.col("reason").isNull()))
-    rejected = picked.filter(F.col("reason").isNotNull()).dropDuplicates(["shard", "row_idx"])
-    both = _stored(kept, src.columns, "document").unionByName(_stored(rejected, src.columns, "quarantine"))
-    return both.drop("family", "root")
+    return _store(readme_candidates(src, min_chars), src.columns)
 
 
 def source_stages(src: DataFrame, names: DataFrame) -> DataFrame:

@@ -16,7 +16,10 @@ from pyspark.sql.types import StructType
 
 
 def publish(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
-    """Store ``rows`` as the new edition of the table in ``folder`` and return it as stored."""
+    """Store ``rows`` as the new edition of the table in ``folder`` and return that edition.
+
+    What another run publishes in the meantime is an edition of its own.
+    """
     spark = rows.sparkSession
     edition = uuid.uuid4().hex
     rows.write.partitionBy(*partition_by).parquet(f"{folder}/editions/{edition}")
@@ -26,7 +29,7 @@ def publish(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
         F.lit(rows.schema.json()).alias("columns"),
     )
     entry.coalesce(1).write.mode("append").parquet(f"{folder}/log")
-    return current(spark, folder)
+    return spark.read.schema(rows.schema).parquet(f"{folder}/editions/{edition}")
 
 
 def current(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -217,14 +218,13 @@ def test_corpus_wellformedness_counts(spark, sf001):
     assert sum(r.broken for r in rows) > 0
 
 
-def test_documents_of_any_size_are_parsed(spark):
+def test_documents_of_any_size_are_parsed(spark, scratch_dir):
     from markloom.operators import convert as CV
 
-    # A made-up topic of more than 64 MiB.
-    files = spark.createDataFrame([("a.dita",)], "path string").withColumn(
-        "content", F.expr(f"cast(concat('<topic><title>T</title><p>', repeat('y', {65 << 20}), '</p></topic>') as binary)")
-    )
-    got = CV.converted(files).select("c.parse_ok", "c.errors").first()
+    # A made-up topic of more than 64 MiB, read from a file so that no plan holds it.
+    data = b"<topic><title>T</title><p>" + b"y" * (65 << 20) + b"</p></topic>"
+    pq.write_table(pa.table({"path": ["a.dita"], "content": pa.array([data])}), f"{scratch_dir}/files.parquet")
+    got = CV.converted(spark.read.parquet(f"{scratch_dir}/files.parquet")).select("c.parse_ok", "c.errors").first()
     assert got.parse_ok and got.errors == []
 
 

@@ -1,4 +1,5 @@
 import os
+import time
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -63,6 +64,50 @@ def test_unclosed_and_stray_tags():
     assert M.serialize(tree) == "<p><b>one<p>two</p></b>three</p>"
 
 
+def tree(root):
+    """Elements as (tag, attributes, children), other markup as (kind, data), text as it is."""
+    return [
+        n if isinstance(n, str) else (n.kind, n.data) if isinstance(n, M.Other) else (n.tag, dict(n.attrs), tree(n))
+        for n in root.children
+    ]
+
+
+@pytest.mark.parametrize("page, expected", [
+    ("<p>x<script>abc</p>y", [("p", {}, ["x", ("script", {}, ["abc</p>y"])])]),
+    ("<map>a<style>lost</STYLE >b", [("map", {}, ["a", ("style", {}, ["lost"]), "b"])]),
+    ("<SCRIPT>a</scripts></script\n>b", [("script", {}, ["a</scripts>"]), "b"]),
+    ("<a B=1 c='2' d = \"3\" e f=>x</a>", [("a", {"b": "1", "c": "2", "d": "3", "e": None, "f": ""}, ["x"])]),
+    ("<p title=\"a>b\">x</p>", [("p", {"title": "a>b"}, ["x"])]),
+    ("<p id=\"a>b", [("p", {"id": '"a'}, ["b"])]),
+    ("<p/>a<br>b</br>c", [("p", {}, []), "a", ("br", {}, []), "bc"]),
+    ("1 < 2 <3 &lt;&amp;&nope; <b", ["1 < 2 <3 <&&nope; <b"]),
+    ("a<!-- b -->c<!-->d<!-- e", ["a", ("!--", " b "), "c", ("!--", ""), "d", ("!--", " e")]),
+    ("<!DOCTYPE html><?x y?><![CDATA[<z>]]></>a</ q>", [("!", "DOCTYPE html"), ("?", "x y?"), ("cdata", "<z>"), "a", ("!--", " q")]),
+])
+def test_parsed_trees(page, expected):
+    root = M.parse_html(page)
+    assert tree(root) == expected
+    assert tree(M.parse_html(M.serialize(root))) == expected
+
+
+@pytest.mark.parametrize("piece", [
+    "<a ", "<a b='", "<a b=\">", "<a x='\">", "<p><b>", "<!--", "<![CDATA[", "</x", "a</x>", "< ", "<script>", "</script ", "<span>a</span>",
+])
+def test_pages_are_simplified_in_linear_time(piece):
+    def seconds(n):
+        begun = time.process_time()
+        simplify(piece * n)
+        return time.process_time() - begun
+
+    assert seconds(20_000) < 2
+    # Ten times as long takes far less than a hundred times as long.
+    assert seconds(100_000) < 30 * max(seconds(10_000), 0.02)
+
+
+def test_text_of_an_unclosed_script_is_removed_text():
+    assert simplify("<map>a<script>lost")["removed_text"] == "alost"
+
+
 def test_deep_nesting_does_not_recurse():
     page = "<p><b>" * 5000 + "x"
     r = simplify(page)
