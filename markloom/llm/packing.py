@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from markloom.llm.common import map_batches, prepare
-from markloom.llm.subwords import WordSubwords
+from markloom.llm.subwords import coder_of
 from markloom.session import read_table
 
 END_ID = 1
@@ -34,7 +34,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame
     """
 
     def start():
-        coder = WordSubwords(tokenizer)
+        coder = coder_of(tokenizer)
         if coder.size > 1 << 16:
             raise ValueError("the vocabulary does not fit 16-bit ids")
 
@@ -149,7 +149,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = END_
     sized = tokens.select(
         "row", (F.col("n") % window).alias("tail"), F.floor(F.col("n") / window).alias("full"),
         F.pmod(F.xxhash64("row"), F.lit(buckets)).alias("bucket"),
-    )
+    ).checkpoint(eager=True)
     found = sized.filter("tail > 0").groupBy("tail").count().collect()  # fewer rows than the window
     histogram = np.zeros(window + 1)
     for r in found:
@@ -165,8 +165,8 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = END_
         F.expr("r.tail = p.tail and r.rank >= p.low and r.rank < p.high"), "left",
     ).select(
         "r.row", "r.bucket", "r.tail", "r.full", "at", (F.col("first") + F.col("rank") - F.col("low")).alias("sequence"),
-    )
-    lined = _before(ranked, [], F.col("full"), "whole_before")
+    ).checkpoint(eager=True)
+    lined = _before(ranked, [], F.col("full"), "whole_before").checkpoint(eager=True)
     lined = _before(lined, [], F.when(F.col("sequence").isNull(), F.col("tail")).otherwise(0), "left_before")
     filled = int(counts.sum())
     wholes = sized.agg(F.sum("full")).first()[0] or 0

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import re
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ import pyarrow.compute as pc
 _PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\\s\0a-zß-öø-ÿ0-9]+|\0")
 # Characters, and the start of special tokens, that are left to the library.
 _OTHER = re.compile("[^\0!-~\t-\rÀ-ÖØ-öø-ÿ]|<[|]")
-REMEMBERED = 400_000
+# Words whose ids are kept between batches, some 200 bytes each.
+REMEMBERED = 100_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -36,7 +38,6 @@ class WordSubwords:
 
     def __init__(self, path: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as f:
             vocab = json.load(f)["model"]["vocab"]
@@ -48,9 +49,15 @@ class WordSubwords:
         self.size = max(vocab.values()) + 3
         self._break = ranks[b"\0 "]
         self._fast = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
-        self._exact = Tokenizer.from_file(path)
+        self._path = path
         self._known: dict[str, bytes] = {"": b""}
 
+    @cached_property
+    def _exact(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self._path)
+
     def _learn(self, chunks: list[str]) -> None:
         for at in range(0, len(chunks), 20_000):
             part = chunks[at:at + 20_000]
@@ -93,6 +100,12 @@ class WordSubwords:
         return np.frombuffer(b"".join(coded), dtype="<u4"), np.fromiter(map(len, coded), np.int64, len(coded)) // 4
 
 
+@cache
+def coder_of(path: str) -> WordSubwords:
+    """The coder of a tokenizer file; tasks that run in one worker process share it."""
+    return WordSubwords(path)
+
+
 def spread(words: pa.DictionaryArray, first: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each id of running text lies among the distinct words' ids, and the bounds of each text.
 
