@@ -27,7 +27,6 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, LongType
 
 from markloom.functions.text import WS, content_digest
-from markloom.operators.pairs import pairs_within_groups
 from markloom.session import ensure_checkpoint_dir, ship_package
 
 def repository_edges(rows: DataFrame, repo: str = "max_stars_repo_name") -> DataFrame:
@@ -121,6 +120,11 @@ SHINGLE_WORDS = 5
 # candidates are then dropped by the exact check.
 BANDS = 20
 ROWS_PER_BAND = 5
+# Buckets up to this size are compared pair by pair.
+CROWDED = 32
+# Versions of one text are linked to its pivot from this similarity on: two of
+# them at 0.8 to each other may both be further from the pivot.
+PIVOT_SIMILARITY = 0.6
 
 
 def words(content: Column) -> Column:
@@ -174,11 +178,45 @@ def band_keys(hashes: Column) -> Column:
     return _band_keys(hashes)
 
 
+def _grouped(members: DataFrame, crowded: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs of documents that share a ``key``, and the (key, digest, pivot) rows of keys with more than ``crowded``."""
+    sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.min("digest").alias("pivot")).filter("n > 1")
+    sized = members.join(sizes, "key").checkpoint(eager=True)
+    few = sized.filter(F.col("n") <= crowded).select("key", "digest")
+    pairs = few.withColumnRenamed("digest", "da").join(few.withColumnRenamed("digest", "db"), "key").filter("da < db")
+    return pairs.select("da", "db"), sized.filter(F.col("n") > crowded).select("key", "digest", "pivot")
+
+
+def candidate_pairs(buckets: DataFrame, threshold: float, crowded: int = CROWDED) -> DataFrame:
+    """(da, db, limit): pairs worth comparing, with the similarity from which they belong together.
+
+    ``buckets`` has digest, band and bucket.  The number of pairs grows with the
+    number of documents, however many of them are alike: members of small
+    buckets are paired with each other; those of a crowded one only where they
+    share a second bucket.  Where even that is crowded, nearly all members are
+    versions of one text, and each is compared with one of them, the pivot.
+    """
+    keyed = buckets.select("digest", "band", F.xxhash64("band", "bucket").alias("key"))
+    pairs, crowds = _grouped(keyed.select("key", "digest"), crowded)
+    pairs = pairs.withColumn("limit", F.lit(threshold))
+    if not crowds.isEmpty():
+        second = keyed.select("digest", F.col("key").alias("other"))
+        both = crowds.select("digest", "key").join(second, "digest").filter("key != other").select(
+            F.xxhash64(F.least("key", "other"), F.greatest("key", "other")).alias("key"), "digest"
+        ).distinct()
+        more, versions = _grouped(both, crowded)
+        pairs = pairs.union(more.withColumn("limit", F.lit(threshold))).union(
+            versions.filter("pivot < digest").select("pivot", "digest", F.lit(min(threshold, PIVOT_SIMILARITY)))
+        )
+    return pairs.groupBy("da", "db").agg(F.min("limit").alias("limit"))
+
+
 def near_duplicate_clusters(docs: DataFrame, threshold: float = 0.8, key: str = "corpus_path") -> DataFrame:
     """One row per document: its cluster (smallest member key) and the cluster's size.
 
     Documents whose shingle sets have a Jaccard index of ``threshold`` or more
-    are linked, directly or through others.  Shingle hashes are computed once
+    are linked, directly or through others; among very many versions of one text,
+    links to a common version may be as weak as PIVOT_SIMILARITY.  Shingle hashes are computed once
     per document and checkpointed; candidates, the exact check and the
     clustering work on distinct contents, so identical documents cost one row
     each.  Documents too short for a shingle are clusters of one.
@@ -197,11 +235,7 @@ def near_duplicate_clusters(docs: DataFrame, threshold: float = 0.8, key: str =
     buckets = distinct_docs.select(
         "digest", F.posexplode(band_keys(F.col("sh"))).alias("band", "bucket")
     ).checkpoint(eager=True)
-    candidates = (
-        pairs_within_groups(buckets, ["band", "bucket"], "digest")
-        .select(F.col("a").alias("da"), F.col("b").alias("db"))
-        .distinct()
-    )
+    candidates = candidate_pairs(buckets, threshold)
     # The Jaccard index is at most the ratio of the smaller set to the larger,
     # so candidates whose shingle counts differ too much are dropped exactly,
     # before the join that brings in the shingle arrays themselves.
@@ -209,15 +243,14 @@ def near_duplicate_clusters(docs: DataFrame, threshold: float = 0.8, key: str =
     na = counts.select(F.col("digest").alias("da"), F.col("n").alias("na"))
     nb = counts.select(F.col("digest").alias("db"), F.col("n").alias("nb"))
     ratio = F.least("na", "nb") / F.greatest("na", "nb")
-    plausible = candidates.join(na, "da").join(nb, "db").filter(ratio >= threshold).select("da", "db")
+    plausible = candidates.join(na, "da").join(nb, "db").filter(ratio >= F.col("limit")).select("da", "db", "limit")
     sa = distinct_docs.select(F.col("digest").alias("da"), F.col("sh").alias("sha"))
     sb = distinct_docs.select(F.col("digest").alias("db"), F.col("sh").alias("shb"))
     inter = F.size(F.array_intersect("sha", "shb"))
     jaccard = inter / (F.size("sha") + F.size("shb") - inter)
     similar = (
         plausible.join(sa, "da").join(sb, "db")
-        .select("da", "db", jaccard.cast("double").alias("similarity"))
-        .filter(F.col("similarity") >= threshold)
+        .filter(jaccard.cast("double") >= F.col("limit"))
     )
     similar = similar.select("da", "db").checkpoint(eager=True)
     link = F.concat_ws("/", "da", "db")

@@ -1,11 +1,16 @@
 import itertools
 import os
+import random
 from collections import defaultdict
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from markloom.operators.copies import copy_clusters, near_duplicate_clusters
+from markloom.operators import copies
+from markloom.operators.copies import (
+    band_keys, candidate_pairs, copy_clusters, near_duplicate_clusters, shingle_hashes, words,
+)
 from markloom.plans import xml_corpus as Q
 from markloom.plans.sql_common import XML_CANDIDATES
 from tests.conftest import data_root
@@ -106,6 +111,41 @@ def test_near_duplicate_clusters_by_hand(spark):
     assert got == {("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1), ("e", "e", 1)}
 
 
+def versions(rng, n, common=200, changed=8):
+    """Made-up copies of one text, each with words of its own in a few places."""
+    out = []
+    for i in range(n):
+        text = [f"w{k}" for k in range(common)]
+        for at in rng.sample(range(common), changed if i % 2 else 2):
+            text[at] = f"v{i}x{at}"
+        out.append((f"v{i:04d}", " ".join(text)))
+    return out
+
+
+def test_many_versions_of_a_text_make_a_linear_number_of_pairs(spark):
+    def pairs(n):
+        docs = spark.createDataFrame(versions(random.Random(1), n), "digest string, content string")
+        hashes = docs.select("digest", words(F.col("content")).alias("w")).select("digest", shingle_hashes(F.col("w")).alias("sh"))
+        buckets = hashes.select("digest", F.posexplode(band_keys(F.col("sh"))).alias("band", "bucket"))
+        return candidate_pairs(buckets, 0.8, crowded=8).count()
+
+    few, many = pairs(300), pairs(1200)
+    assert many < 6 * few and many < 1200 * 40
+
+
+def test_versions_in_crowded_buckets_share_a_cluster(spark, monkeypatch):
+    monkeypatch.setattr(copies, "candidate_pairs", partial(candidate_pairs, crowded=8))
+    rng = random.Random(4)
+    docs = versions(rng, 250) + [(f"z{i}", " ".join(f"u{i}w{k}" for k in range(50))) for i in range(20)]
+    df = spark.createDataFrame(docs, "corpus_path string, content string")
+    got = {r.corpus_path: (r.cluster, r.size) for r in near_duplicate_clusters(df).collect()}
+    exact = brute_pairs(docs)
+    want = [k for k, v in exact.items() if v >= 0.8]
+    assert len(want) > 5000 and sum(got[a][0] == got[b][0] for a, b in want) >= 0.95 * len(want)
+    assert got == linked(got, [(a, b) for a, b in exact if got[a][0] == got[b][0]])
+    assert all(got[f"z{i}"] == (f"z{i}", 1) for i in range(20))
+
+
 def test_family_classifier_accuracy(spark, sf001):
     from markloom.operators import extract as X
     from markloom.operators.family_model import family_predictions
