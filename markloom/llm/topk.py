@@ -2,8 +2,9 @@
 
 Vectors are packed into blocks.  Every block of queries meets every shard of
 candidates as one matrix product; each query keeps its best k of that tile by
-partial selection, and the lists of tiles are merged first within groups of
-shards, then over all groups.
+partial selection.  Tiles lie in a grid of query groups and shard groups, a task
+for each cell, so tasks multiply with the tiles.  The lists of tiles are merged
+first within groups of shards, then over all groups.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from markloom.llm.common import prepare
 from markloom.session import read_table
 
 BLOCK = 2048
+# Query blocks and shards on each side of a grid cell.
+CELL = 4
 SCALE = 64
 
 
@@ -128,14 +131,21 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = SCALE,
     n, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
     shards = _blocks(rows.select("id", "vector").repartition(max(1, -(-n // block))), block)
     queries = _blocks(rows.filter("asks").select("id", "vector").repartition(max(1, -(-asking // block))), block)
-    parts = max(1, int((n / block) ** 0.5))
-    # Each block of queries is sent once to each group of shards.
+    parts, q_parts = (max(1, -(-rows_of // (block * CELL))) for rows_of in (n, asking))
+
+    def dealt(groups: int) -> Column:
+        return F.pmod(F.xxhash64("block"), F.lit(groups)).cast("int")
+
+    def every(groups: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
+
+    # Each block of queries is sent once to each group of shards, and the other way round.
     sent = queries.select(
         F.col("ids").alias("q_ids"), F.col("width").alias("q_width"), F.col("matrix").alias("q_matrix"),
-        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
-    )
-    dealt = shards.withColumn("part", F.pmod(F.xxhash64("block"), F.lit(parts)).cast("int"))
-    tiles = _tiles(dealt.join(sent, "part"), k)
+        dealt(q_parts).alias("q_part"), every(parts).alias("part"),
+    ).repartition(parts * q_parts, "part", "q_part")
+    met = shards.select("ids", "width", "matrix", dealt(parts).alias("part"), every(q_parts).alias("q_part"))
+    tiles = _tiles(met.repartition(parts * q_parts, "part", "q_part").join(sent, ["part", "q_part"]), k)
     merged = _best(_best(tiles, ["query_id", "part"], k), ["query_id"], k)
     return merged.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
 

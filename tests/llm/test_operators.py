@@ -134,7 +134,7 @@ def test_packing_holds_every_id_once_in_gapless_sequences(spark, docs):
 
 def test_decontamination_finds_changed_copies_only(spark):
     rng = random.Random(8)
-    items = [(i, words(rng, 30)) for i in range(6)] + [(6, "too short"), (7, None)]
+    items = [(i, words(rng, 30)) for i in range(6)] + [(6, "unheard of"), (7, None)]
     changed = items[0][1].split()
     changed[5] = changed[21] = "other"
     gone = items[1][1].split()
@@ -157,20 +157,24 @@ def test_seeds_cover_every_pair_of_changes():
             assert any(not {a, b} & {o + x for x in seed} for seed in decontaminate.SEEDS for o in range(len(stretch) - seed[-1]))
 
 
-def test_top_k_matches_brute_force(spark):
+@pytest.mark.parametrize("block", [64, 3])
+def test_top_k_matches_brute_force(spark, block):
     rng = np.random.default_rng(4)
     vectors = [(i, [float(x) for x in rng.integers(-3, 4, 8) / 8]) for i in range(300)]
     vectors += [(300 + i, vectors[0][1]) for i in range(40)]
     odd = [(400, None), (401, [1.0, None] * 4), (402, [float("nan")] * 8), (403, [float("inf")] * 8), (None, [1.0] * 8), (404, [1.0]), (0, vectors[0][1])]
     df = spark.createDataFrame(vectors + odd, "vec_id long, embedding array<double>")
     got = {}
-    for r in topk.top_k(df, F.col("vec_id") % 20 == 0, k=5, block=64).orderBy("query_id", "rank").collect():
+    for r in topk.top_k(df, F.col("vec_id") % 20 == 0, k=5, block=block).orderBy("query_id", "rank").collect():
         got.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
     x = {i: np.floor(64 * np.array(v + [0.0] * (8 - len(v)))).astype(int) for i, v in [*vectors, odd[5]]}
     want = {
         q: sorted(((i, int(x[q] @ x[i])) for i in x if i != q), key=lambda p: (-p[1], p[0]))[:5] for q in x if q % 20 == 0
     }
     assert got == want
+    more = df.select("*", *[F.lit("x").alias(c) for c in ("id", "block", "part", "score")])
+    assert topk.top_k(more, F.col("vec_id") == 20, k=5, block=block).count() == 5
+    assert topk.top_k(df.limit(0), F.col("vec_id") == 20, k=5, block=block).count() == 0
     big = np.array([[2**40, 1]])
     assert topk.tile_top(big, np.array([1]), np.array([[2**20, 3], [2**20, 2]]), np.array([2, 3]), 1)[2].tolist() == [2**60 + 3]
 
