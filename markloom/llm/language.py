@@ -3,16 +3,17 @@
 For every language a tree of byte contexts up to three bytes long is counted
 over sample texts.  A symbol that a context has not seen costs an escape to
 the next shorter context.  With the counts frozen, the exact code length of a
-text under each language is a sum of table entries, and the language with the
-shortest code wins.
+text under each language is a sum over its bytes, and the language with the
+shortest code wins.  Only contexts that were seen are kept, so a model's size
+follows its texts.
 """
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,9 @@ from pyspark.sql import functions as F
 from markloom.llm.common import in_fold, map_batches, prepare
 from markloom.session import read_table
 
-# Bounds of the fit: texts sampled per language, and longest contexts kept.
+# Texts that each language is learned from.
 FIT_ROWS = 1500
-MAX_CONTEXTS = 20_000
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _PAD = b"\n\n\n"
 
 
@@ -36,80 +35,75 @@ def _joined(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(coded), np.uint8), np.stack([starts, ends])
 
 
+def _grams(raw: np.ndarray) -> np.ndarray:
+    """Every four bytes in a row as one number."""
+    b = raw.astype(np.uint32)
+    return b[:-3] << 24 | b[1:-2] << 16 | b[2:-1] << 8 | b[3:]
+
+
+def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted number lies among the ascending ``keys``, and whether it is there."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+class ContextTree:
+    """Code lengths in bits of a byte after up to three others, for the contexts that were seen."""
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        self.orders = []
+        for order in range(4):
+            seen, at = np.unique(grams & np.uint32(256**(order + 1) - 1), return_inverse=True)
+            n = np.bincount(at, counts)
+            contexts, of = np.unique(seen >> np.uint32(8), return_inverse=True)
+            # Seen symbols share n / (n + d), the others escape with d / (n + d).
+            distinct = np.bincount(of)
+            total = np.bincount(of, n) + distinct
+            self.orders.append((
+                seen, -np.log2(n / total[of]).astype(np.float32), contexts, -np.log2(distinct / total).astype(np.float32)
+            ))
+
+    def bits(self, grams: np.ndarray) -> np.ndarray:
+        """Bits for the last byte of each of ``grams`` after the three before it."""
+        out = np.zeros(len(grams), np.float32)
+        open_ = np.arange(len(grams))
+        for order in (3, 2, 1, 0):
+            seen, bits, contexts, escapes = self.orders[order]
+            tail = grams[open_] & np.uint32(256**(order + 1) - 1)
+            at, hit = _found(seen, tail)
+            out[open_[hit]] += bits[at[hit]]
+            open_, tail = open_[~hit], tail[~hit]
+            at, known = _found(contexts, tail >> np.uint32(8))
+            out[open_[known]] += escapes[at[known]]
+        out[open_] += 8
+        return out
+
+
 @dataclass
 class LanguageModel:
-    """Code lengths in bits for each (context, symbol), one row per language."""
+    """A context tree for each language."""
 
     languages: list[str]
-    symbols: np.ndarray  # byte -> symbol; unseen bytes share the last one
-    contexts: np.ndarray  # three symbols -> row of the table
-    bits: np.ndarray  # language x (row, symbol)
+    trees: list[ContextTree]
 
     def code_lengths(self, texts: list[str]) -> np.ndarray:
         """Bits needed for each text (rows) under each language (columns)."""
         raw, (starts, ends) = _joined(texts)
-        size = int(self.symbols.max()) + 1
-        s = self.symbols[raw]
-        code = (s[:-3] * size + s[1:-2]) * size + s[2:-1]
-        at = self.contexts[code] * size + s[3:]
-        totals = np.empty((len(texts), len(self.languages)))
-        for i, table in enumerate(self.bits):
-            sums = np.concatenate([[0.0] * 4, np.cumsum(table[at], dtype=np.float64)])
+        at, grams = pd.factorize(_grams(raw))
+        totals = np.empty((len(texts), len(self.trees)))
+        for i, tree in enumerate(self.trees):
+            sums = np.concatenate([[0.0] * 4, np.cumsum(tree.bits(grams)[at], dtype=np.float64)])
             totals[:, i] = sums[ends] - sums[starts]
         return totals
 
 
-def build_model(counts: dict[str, dict[bytes, int]], max_contexts: int = MAX_CONTEXTS) -> LanguageModel:
+def build_model(counts: dict[str, dict[bytes, int]]) -> LanguageModel:
     """Freeze the statistics: ``counts`` has, by language, how often each four bytes in a row were seen."""
     languages = sorted(counts)
-    grams = {k: np.frombuffer(b"".join(counts[k]), np.uint8).reshape(-1, 4).astype(np.int64) for k in languages}
-    used = np.unique(np.concatenate([_as_array(_PAD), *(g.ravel() for g in grams.values())]))
-    size = len(used) + 1
-    symbols = np.full(256, size - 1, dtype=np.int64)
-    symbols[used] = np.arange(len(used))
-    order2 = size * size
-    totals = np.zeros(size**3)
-    tables = {}
-    for k in languages:
-        g, n = symbols[grams[k]], np.fromiter(counts[k].values(), float, len(counts[k]))
-        tables[k] = (g, n)
-        np.add.at(totals, (g[:, 0] * size + g[:, 1]) * size + g[:, 2], n)
-    # The most frequent contexts of three keep a row; the others start at two.
-    kept = np.argsort(-totals, kind="stable")[:max_contexts]
-    kept = np.sort(kept[totals[kept] > 0])
-    contexts = np.tile(np.arange(order2), size)
-    contexts[kept] = order2 + np.arange(len(kept))
-    bits = np.empty((len(languages), (order2 + len(kept)) * size), dtype=np.float32)
-    for i, k in enumerate(languages):
-        g, n = tables[k]
-        p = np.full(size, 1.0 / 256)
-        for order in range(4):
-            # Probability under this order: seen symbols share n / (n + d), others escape with d / (n + d).
-            if order < 3:
-                rows, context = size**order, np.zeros(len(g), dtype=np.int64)
-                for j in range(3 - order, 3):
-                    context = context * size + g[:, j]
-                shorter = p if order == 0 else np.tile(p.reshape(-1, size), (size, 1))
-            else:
-                rows = len(kept)
-                full = (g[:, 0] * size + g[:, 1]) * size + g[:, 2]
-                context = contexts[full] - order2
-                shorter = p.reshape(-1, size)[kept % order2]
-            inside = context >= 0
-            seen = np.bincount(context[inside] * size + g[inside, 3], n[inside], rows * size).reshape(rows, size)
-            total, distinct = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True)
-            base = np.maximum(total + distinct, 1)
-            escape = np.where(total > 0, distinct / base, 1.0)
-            longer = np.where(seen > 0, seen / base, escape * shorter)
-            if order == 2:
-                bits[i, :order2 * size] = -np.log2(longer).ravel()
-            p = longer
-        bits[i, order2 * size:] = -np.log2(p).ravel()
-    return LanguageModel(languages, symbols, contexts, bits)
-
-
-def _as_array(raw: bytes) -> np.ndarray:
-    return np.frombuffer(raw, np.uint8).astype(np.int64)
+    return LanguageModel(languages, [
+        ContextTree(np.frombuffer(b"".join(counts[k]), ">u4").astype(np.uint32), np.fromiter(counts[k].values(), float, len(counts[k])))
+        for k in languages
+    ])
 
 
 def fit_languages(docs: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel | None:
@@ -120,7 +114,7 @@ def fit_languages(docs: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel |
     if not sizes:
         return None
     share = F.create_map(*[F.lit(v) for k, n in sizes.items() for v in (k, min(1.0, fit_rows / n))])
-    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) / 1e6 < share[F.col("lang")]
+    drawn = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / 2.0**53 < share[F.col("lang")]
 
     def start():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -132,10 +126,8 @@ def fit_languages(docs: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel |
                 raw, (starts, ends) = _joined(texts)
                 inside = np.ones(len(raw) - 3, dtype=bool)
                 for back in range(3):  # what ends in the next text's line breaks
-                    inside[np.maximum(ends[:-1] - 3 + back + 0, 0)] = False
-                b = raw.astype(np.uint32)
-                keys = (b[:-3] << 24 | b[1:-2] << 16 | b[2:-1] << 8 | b[3:])[inside]
-                found, n = np.unique(keys, return_counts=True)
+                    inside[np.maximum(ends[:-1] - 3 + back, 0)] = False
+                found, n = np.unique(_grams(raw)[inside], return_counts=True)
                 langs += [lang] * len(found)
                 grams.append(found.astype(np.int64))
                 counts.append(n)
@@ -156,12 +148,13 @@ def fit_languages(docs: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel |
 def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """(doc_id, lang_pred, score) for every row; ``und`` and 0 for a text that is null or has no letter.
 
+    A letter is a character that Unicode counts as one, so numbers such as ``²`` are none.
     The score is the share of the best language when each is weighted by two
     to the power of minus its code length.  Equal lengths go to the first name.
     """
     spark = docs.sparkSession
     prepare(spark)
-    shared = spark.sparkContext.broadcast(model)  # at most MAX_CONTEXTS rows a language
+    shared = spark.sparkContext.broadcast(model)  # the contexts seen in FIT_ROWS texts of each language
 
     def start():
         model = shared.value
@@ -169,7 +162,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             texts = batch.column("text").to_pylist()
             names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-            known = [i for i, t in enumerate(texts) if model and t and _LETTER.search(t)]
+            known = [i for i, t in enumerate(texts) if model and t and any(map(str.isalpha, t))]
             if known:
                 bits = model.code_lengths([texts[i] for i in known])
                 best = bits.argmin(1)

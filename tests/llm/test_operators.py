@@ -256,10 +256,10 @@ def test_toxic_words_are_met_in_any_writing(text):
 def test_languages_of_held_out_rows(spark):
     rng = random.Random(7)
     stems = {"aa": "ka le mi no pu".split(), "bb": "sta gre fli dro cku".split()}
-    rows = [(i, words(rng, 30, stems[k]), k) for i, k in enumerate(["aa", "bb"] * 100)] + [(500, "123 !?", "aa"), (501, None, "bb")]
+    rows = [(i, words(rng, 30, stems[k]), k) for i, k in enumerate(["aa", "bb"] * 100)] + [(500, "123 !?", "aa"), (501, None, "bb"), (502, "½ ² Ⅷ_", "aa")]
     got = {r["doc_id"]: r for r in language.identified_languages(table(spark, rows)).collect()}
     assert all(got[i]["lang_pred"] == k for i, _, k in rows[:200])
-    assert got[500]["lang_pred"] == got[501]["lang_pred"] == "und"
+    assert got[500]["lang_pred"] == got[501]["lang_pred"] == got[502]["lang_pred"] == "und"
 
 
 def test_code_lengths_follow_the_escapes():
@@ -268,6 +268,32 @@ def test_code_lengths_follow_the_escapes():
     assert model.code_lengths(["ab"])[0, 0] == pytest.approx(2.0)
 
 
+def test_code_lengths_equal_a_walk_through_the_contexts():
+    rng = random.Random(21)
+    learned = {k: [words(rng, 12, stems) for _ in range(20)] for k, stems in {"aa": ["ka", "lé", "мi"], "bb": ["sta", "gre"]}.items()}
+    counts = {
+        k: Counter(raw[i:i + 4] for raw in (b"\n\n\n" + t.encode() for t in texts) for i in range(len(raw) - 3)) for k, texts in learned.items()
+    }
+
+    def bits(k, gram):
+        spent = 0.0
+        for order in (3, 2, 1, 0):
+            after = Counter()
+            for g, n in counts[k].items():
+                if g[3 - order:3] == gram[3 - order:3]:
+                    after[g[3]] += n
+            total = sum(after.values()) + len(after)
+            if gram[3] in after:
+                return spent - np.log2(after[gram[3]] / total)
+            if after:
+                spent -= np.log2(len(after) / total)
+        return spent + 8
+
+    texts = ["kalé stax", "zzz", "gregre ka", "é"]
+    want = [[sum(bits(k, raw[i:i + 4]) for i in range(len(raw) - 3)) for k in sorted(counts)] for raw in (b"\n\n\n" + t.encode() for t in texts)]
+    assert np.allclose(language.build_model(counts).code_lengths(texts), want, atol=1e-3)
+
+
 def test_language_model_scores(spark, docs):
     rows = [(i, t) for i, t in docs if i is not None]
     got = {r["doc_id"]: r for r in language_model.language_model_scores(table(spark, rows), frequent=20).collect()}
