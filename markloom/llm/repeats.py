@@ -31,7 +31,11 @@ from markloom.session import read_table
 
 LENGTH = 200
 ANCHOR = 40
-FILTER_BITS = 27
+# Texts are read in parts of this many string starts, so their length does not matter.
+PART_BYTES = 1 << 20
+# The filter has about this many slots for each repeated anchor, and 128 MB at most.
+SLOTS_EACH = 16
+MAX_FILTER_BITS = 30
 # An anchor that occurs more often than this is crowded: its strings are counted, not sorted in one task.
 CROWDED = 20_000
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
@@ -141,28 +145,41 @@ def _runs(flags: np.ndarray, length: int) -> list[tuple[int, int]]:
     return list(zip(at[np.concatenate([[0], cut + 1])].tolist(), (at[np.concatenate([cut, [len(at) - 1]])] + length).tolist()))
 
 
-def _repeated_filter(rows: DataFrame, length: int, anchor: int, bits: int, crowded: int) -> tuple[np.ndarray, np.ndarray]:
+def text_parts(docs: DataFrame, length: int) -> DataFrame:
+    """(key, offset, bytes): each text's UTF-8 bytes in parts that overlap, so that every string of ``length`` lies in one."""
+    raw = docs.select("key", F.coalesce("text", F.lit("")).cast("binary").alias("raw"))
+    starts = F.sequence(F.lit(0), F.greatest(F.octet_length("raw") - length, F.lit(0)), F.lit(PART_BYTES))
+    return raw.select("key", "raw", F.explode(starts).alias("offset")).select(
+        "key", F.col("offset").cast("long").alias("offset"),
+        F.substring("raw", F.col("offset") + 1, F.lit(PART_BYTES + length - 1)).alias("bytes"),
+    )
+
+
+def _repeated_filter(parts: DataFrame, length: int, anchor: int, crowded: int) -> tuple[np.ndarray, np.ndarray]:
     """A bit for each hash slot that a repeated anchor falls into, and the sorted hashes of crowded anchors.
 
-    The bits take 2 ** (bits - 3) bytes whatever the input; of crowded anchors
-    there is at most one for each ``crowded`` anchors of the texts.
+    The bits grow with the repeated anchors up to 2 ** MAX_FILTER_BITS; beyond,
+    more anchors than needed pass, which costs time and changes nothing.  Of crowded
+    anchors there is at most one for each ``crowded`` anchors of the texts.
     """
 
     def start():
         anchors = Anchors(length, anchor)
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            found = [anchors.find(t.encode("utf-8", "surrogatepass"))[0] for t in batch.column("text").to_pylist() if t]
+            found = [anchors.find(raw)[0] for raw in batch.column("bytes").to_pylist()]
             hashes, n = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
             return pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(n)], ["hash", "n"])
 
         return step
 
-    counted = map_batches(rows.select("text"), start, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    slots = counted.filter("n > 1").select(
+    counted = map_batches(parts.select("bytes"), start, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    repeated = counted.filter("n > 1").checkpoint(eager=True)
+    bits = min(MAX_FILTER_BITS, max(10, int(SLOTS_EACH * repeated.count()).bit_length()))
+    slots = repeated.select(
         F.col("hash").bitwiseAND((1 << bits) - 1).alias("slot"), F.when(F.col("n") > crowded, F.col("hash")).alias("crowd")
     ).distinct()
-    flags, crowds = np.zeros(1 << bits, dtype=bool), [np.zeros(0, dtype=np.int64)]
+    flags, crowds = np.zeros(1 << bits - 3, dtype=np.uint8), [np.zeros(0, dtype=np.int64)]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,9 +188,10 @@ def _repeated_filter(rows: DataFrame, length: int, anchor: int, bits: int, crowd
             yield pa.RecordBatch.from_arrays([pa.array([p]) for p in packed], ["slots", "crowds"])
 
     for r in slots.mapInArrow(pack, "slots binary, crowds binary").toLocalIterator():
-        flags[np.frombuffer(r["slots"], "<u4")] = True
+        slot = np.frombuffer(r["slots"], "<u4")
+        np.bitwise_or.at(flags, slot >> 3, (128 >> (slot & 7)).astype(np.uint8))
         crowds.append(np.frombuffer(r["crowds"], "<i8"))
-    return np.packbits(flags), np.sort(np.concatenate(crowds))
+    return flags, np.sort(np.concatenate(crowds))
 
 
 def _counted_repeats(distinct: DataFrame, length: int) -> DataFrame:
@@ -191,14 +209,15 @@ def _counted_repeats(distinct: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_ranges(
-    docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, bits: int = FILTER_BITS, crowded: int = CROWDED
+    docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, crowded: int = CROWDED
 ) -> DataFrame:
     """(key, start, end): byte ranges of each text (columns key, text) covered by repeated strings; they may overlap.
 
     ``crowded`` bounds the excerpts that one task holds for an anchor and does not change results.
     """
     spark = docs.sparkSession
-    found = _repeated_filter(docs, length, anchor, bits, crowded)
+    parts = text_parts(docs, length)
+    found = _repeated_filter(parts, length, anchor, crowded)
     any_crowded = len(found[1]) > 0
     kept = spark.sparkContext.broadcast(found)
     before = length - anchor
@@ -209,10 +228,9 @@ def repeated_ranges(
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             out = []
-            for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
-                raw = (text or "").encode("utf-8", "surrogatepass")
+            for key, offset, raw in zip(*(batch.column(c).to_pylist() for c in ("key", "offset", "bytes"))):
                 hashes, places, first, last = anchors.find(raw)
-                slot = hashes & ((1 << bits) - 1)  # the low bits: anchors have small hashes
+                slot = hashes & (8 * len(flags) - 1)  # the low bits: anchors have small hashes
                 hit = (flags[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1
                 if crowd is not None and len(crowds):
                     at = np.minimum(np.searchsorted(crowds, hashes), len(crowds) - 1)
@@ -220,7 +238,7 @@ def repeated_ranges(
                 for h, at, low, high in zip(*(x[hit > 0].tolist() for x in (hashes, places, first, last))):
                     cut = raw[low:high + length]
                     name = xxhash.xxh3_64_intdigest(cut, at - low) - (1 << 63)
-                    out.append((h, name, at - low, cut) if whole else (h, name, key, low))
+                    out.append((h, name, at - low, cut) if whole else (h, name, key, offset + low))
             columns = list(zip(*out)) or [()] * 4
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary() if whole else pa.int64()]
             names = ["hash", "excerpt", *(("lead", "bytes") if whole else ("key", "low"))]
@@ -230,12 +248,11 @@ def repeated_ranges(
 
     # The texts are read twice: once for the excerpts themselves, which are many
     # bytes but few different ones, and once for where each of them lies.
-    texts = docs.select("key", "text")
     def distinct(crowd: bool) -> DataFrame:
-        cuts = map_batches(texts, lambda: excerpts(True, crowd), "hash long, excerpt long, lead long, bytes binary")
+        cuts = map_batches(parts, lambda: excerpts(True, crowd), "hash long, excerpt long, lead long, bytes binary")
         return cuts.groupBy("hash", "excerpt").agg(F.count("*").alias("copies"), F.first("lead").alias("lead"), F.first("bytes").alias("bytes"))
 
-    lying = map_batches(texts, lambda: excerpts(False), "hash long, excerpt long, key long, low long")
+    lying = map_batches(parts, lambda: excerpts(False), "hash long, excerpt long, key long, low long")
 
     def induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None

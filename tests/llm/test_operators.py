@@ -336,8 +336,9 @@ def test_windows_score_each_place_once():
     assert first[1, 8:].tolist() == list(range(bounds[5] + 15, bounds[5] + 31))
 
 
-@pytest.mark.parametrize("crowded", [1, 3, repeats.CROWDED])
-def test_repeated_bytes_are_removed(spark, crowded):
+@pytest.mark.parametrize("crowded, part", [(1, 1 << 20), (3, 97), (repeats.CROWDED, 1 << 20), (repeats.CROWDED, 97)])
+def test_repeated_bytes_are_removed(spark, monkeypatch, crowded, part):
+    monkeypatch.setattr(repeats, "PART_BYTES", part)
     rng = random.Random(9)
     length = repeats.LENGTH
     passage, other = words(rng, 80), words(rng, 60)
