@@ -1,8 +1,8 @@
 """Personal data found by weak supervision.
 
 Patterns for e-mail addresses, IP addresses, payment cards and telephone
-numbers give the spans that always count.  Looser patterns and a gazetteer of
-first names propose further candidates.  Several labelers (pattern, check
+numbers give the spans that always count.  Looser patterns, lists of common names
+and titles such as "Dr" propose further candidates.  Several labelers (pattern, check
 digit, gazetteer, context words before and after) vote on every candidate or
 abstain.  Expectation-maximisation over the vote patterns of the whole corpus
 estimates how reliable each labeler is, and its posteriors train the logistic
@@ -14,7 +14,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,14 +36,31 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+(])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")
 _NAME = re.compile(r"[^\W\d_]+ [^\W\d_]+")
+_LAST_WORD = re.compile(r"[^\W\d_]{1,40}\Z")
 
-# Common first names; a capitalised word after one makes a candidate.
+# Common first names.
 FIRST_NAMES = frozenset("""
 James Mary Robert Patricia John Jennifer Michael Linda David Elizabeth William Barbara Richard Susan
 Joseph Jessica Thomas Sarah Charles Karen Daniel Lisa Matthew Nancy Anthony Sandra Hans Anna Peter
 Ursula Wolfgang Monika Klaus Petra Pierre Marie Jean Nathalie Michel Isabelle Carlos Carmen Antonio
-Ana Manuel Pilar Francisco Dolores
+Ana Manuel Pilar Francisco Dolores Emma Oliver Olivia Noah Sophia Lucas Mia Jack Emily George Laura
+Paul Julia Mark Maria Steven Martin Alice Andrew Helen Kevin Eva Brian Rachel Edward Claire Simon
+Sofia Stefan Sabine Andreas Claudia Jürgen Heike Louis Camille Jacques Sylvie José Lucía Javier Elena
 """.split())
+# Common family names.
+LAST_NAMES = frozenset("""
+Smith Johnson Williams Brown Jones Miller Davis Wilson Anderson Taylor Moore Jackson Thompson White
+Harris Clark Lewis Robinson Walker Young Müller Schmidt Schneider Fischer Weber Meyer Wagner Becker
+Martin Bernard Dubois Durand Leroy Moreau García González Rodríguez Fernández López Martínez Sánchez Pérez
+""".split())
+# Capitalised words that stand beside names or look like them.
+NO_NAMES = frozenset("""
+The This That And But For From With Dear Monday Tuesday Wednesday Thursday Friday Saturday Sunday
+January February March April May June July August September October November December North South
+East West Street Road Avenue Park Land University Institute Company Version Chapter Section Table
+""".split())
+# What comes right before a name.
+TITLES = ("Mr ", "Mr. ", "Mrs ", "Mrs. ", "Ms ", "Ms. ", "Dr ", "Dr. ", "Dear ", "Name: ", "name: ", "Author: ", "author: ", "Contact: ", "contact: ")
 # Words near a candidate that speak for its kind, and words that speak against personal data.
 CONTEXT = {
     "email": "mail email contact write", "ip": "ip address host server client login",
@@ -82,6 +101,47 @@ def _emails(text: str) -> list[tuple[int, int]]:
     return found
 
 
+@cache
+def _name_clues() -> ahocorasick.Automaton:
+    """Finds first names, family names and titles, each with how far the name begins before the clue's end."""
+    clues = ahocorasick.Automaton()
+    for word in FIRST_NAMES:
+        clues.add_word(word + " ", len(word) + 1)
+    for title in TITLES:
+        clues.add_word(title, 0)
+    for word in LAST_NAMES:
+        clues.add_word(" " + word, None)
+    clues.make_automaton()
+    return clues
+
+
+def _names(text: str) -> list[tuple[int, int]]:
+    """Pairs of capitalised words of which one is a common name or that follow a title."""
+    found: dict[int, int] = {}
+    for last, back in _name_clues().iter(text):
+        start = last + 1 - (back or 0)
+        if back is None:
+            space = text.rfind(" ", 0, last)
+            before = _LAST_WORD.search(text, max(0, space - 41), space)
+            start = before.start() if before else last
+        m = _NAME.match(text, start)
+        whole = m and (back is not None or m.end() == last + 1) and not (start and text[start - 1].isalpha())
+        if whole and all(w[0].isupper() for w in m[0].split(" ")):
+            found[start] = m.end()
+    spans: list[tuple[int, int]] = []
+    for start, end in sorted(found.items()):
+        if not spans or start >= spans[-1][1]:
+            spans.append((start, end))
+    return spans
+
+
+def _gazetteer(first: str, last: str) -> int:
+    """Lists of names and of other words speak for or against a name, or say nothing of words in neither."""
+    if first in NO_NAMES or last in NO_NAMES:
+        return -1
+    return int(first in FIRST_NAMES or last in LAST_NAMES)
+
+
 def candidates(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) by kind, then start; further kinds leave out what overlaps the base ones."""
     spans = [("email", s, e) for s, e in _emails(text)]
@@ -93,13 +153,7 @@ def candidates(text: str) -> list[tuple[str, int, int]]:
     if "+" in text:
         spans += [("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
     more += [("local_phone", *m.span()) for m in _LOCAL_PHONE.finditer(text)]
-    for name in FIRST_NAMES:
-        at = text.find(name + " ")
-        while at >= 0:
-            m = _NAME.match(text, at)
-            if m and m[0].split(" ")[1][0].isupper() and not (at and text[at - 1].isalpha()):
-                more.append(("name", at, m.end()))
-            at = text.find(name + " ", at + len(name))
+    more += [("name", *span) for span in _names(text)]
     return sorted(spans + outside(more, spans), key=lambda c: (KINDS.index(c[0]), c[1]))
 
 
@@ -113,7 +167,7 @@ def votes(text: str, kind: str, start: int, end: int) -> tuple[int, ...]:
     return (
         1 if kind in BASE_KINDS else 0,
         (1 if _luhn(digits) else -1) if kind in ("card", "bad_card") else -1 if digits and len(set(digits)) == 1 else 0,
-        (1 if span.split(" ")[0] in FIRST_NAMES else -1) if kind == "name" else 0,
+        _gazetteer(*span.split(" ")) if kind == "name" else 0,
         1 if before & near else 0,
         1 if after & near else 0,
         -1 if (before | after) & _AGAINST else 0,

@@ -40,8 +40,10 @@ SENSITIVE = {
 # Values that stand for a secret without being one.
 PLACEHOLDER = re.compile(r"(?i)(?:x+|\*+|changeme|example|none|null|true|false|your[ _-].*|<.*>|\$\{.*\}|\{\{.*\}\})")
 THRESHOLD = 4.0
-# What a space takes from a value's score: passphrases have some, but so do descriptions.
-SPACED = 1.5
+# What spaces, or being an identifier of plain words, take from a value's score:
+# passphrases can look like that, but so do descriptions and column names.
+WORDY = 1.5
+_IDENTIFIER = re.compile(r"[a-z]+(?:[_.-][a-z]+)+")
 
 _PEM_HEADER = re.compile(r"-----BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----")
 # A key up to its last line or, where that is missing, as far as its long lines go.
@@ -52,8 +54,16 @@ _PEM = re.compile(
 
 _SIGN = re.compile(r"[=:]")
 _NAME_END = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]{0,99})["'\]]*[ \t]*(?::[ \t]*[A-Za-z]{1,20}[ \t]*)?\Z""")
-_VALUE = re.compile(r"""=?>?[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"',;#(){}\[\]]+))""")
-_JOIN = re.compile(r"""[ \t]*[+.][ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([A-Za-z_]\w*))""")
+# A string with its prefix, in triple, double or single quotes; groups 1 to 4 are what is inside.
+_STRING = (
+    r"""(?:[bBrRfFuU]{1,2}(?=["']))?(?:"{3}((?:[^"\\]|\\.|"(?!""))*+)"{3}|'{3}((?:[^'\\]|\\.|'(?!''))*+)'{3}"""
+    r"""|"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)')"""
+)
+_VALUE = re.compile(rf"""=?>?[ \t]*(?:{_STRING}|([^\s"',;#(){{}}\[\]]+))""", re.DOTALL)
+_JOIN = re.compile(rf"""[ \t]*[+.][ \t]*(?:{_STRING}|([A-Za-z_]\w*))""", re.DOTALL)
+# The arguments of a call; a last string among several is the value used where nothing else is set.
+_DEFAULT = re.compile(rf"""\([^()\n]{{1,200}}?,[ \t]*(?:[a-z]+=)?{_STRING}[ \t]*\)""", re.DOTALL)
+_ELEMENT = re.compile(r"<([A-Za-z_][A-Za-z0-9_.:-]{0,99})>([^<>]+)</")
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -70,24 +80,30 @@ def pairs(text: str) -> list[tuple[str, list]]:
         if sign.start() < done:
             continue
         name = _NAME_END.search(text, max(0, sign.start() - 130), sign.start())
-        value = _VALUE.match(text, sign.end())
-        if not name or not value:
+        value = name and _VALUE.match(text, sign.end())
+        if not value:
             continue
         group = value.lastindex
-        quoted = group < 3
-        parts = [value.span(group)]
+        quoted = group < 5
         end = value.end()
-        if not quoted and value[3] in constants:
-            parts, quoted = [constants[value[3]]], True
+        if not quoted and text.startswith("(", end):
+            # A call is no literal, but its default may be one.
+            done = end
+            if not (value := _DEFAULT.match(text, end)):
+                continue
+            group, quoted, end = value.lastindex, True, value.end()
+        parts = [value.span(group)]
+        if not quoted and value[5] in constants:
+            parts, quoted = [constants[value[5]]], True
         while more := _JOIN.match(text, end) if quoted else None:
             group = more.lastindex
-            parts.append(constants.get(more[3], []) if group == 3 else more.span(group))
+            parts.append(constants.get(more[5], []) if group == 5 else more.span(group))
             end = more.end()
         done = end
         if quoted:
             constants[name[1]] = parts
         out.append((name[1], parts))
-    return out
+    return out + [(m[1], [m.span(2)]) for m in _ELEMENT.finditer(text)]
 
 
 def parts_of(value: list) -> list[tuple[int, int]]:
@@ -122,7 +138,7 @@ def sensitivity(name: str, value: str) -> float:
     if len(value) < 6 or PLACEHOLDER.fullmatch(value):
         return 0.0
     by_name = name_weight(name)
-    return by_name + min(3.0, _bits(value)) - SPACED * (" " in value) if by_name else 0.0
+    return by_name + min(3.0, _bits(value)) - WORDY * bool(" " in value or _IDENTIFIER.fullmatch(value)) if by_name else 0.0
 
 
 def _left_over(spans: Iterable[tuple[int, int]], taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
