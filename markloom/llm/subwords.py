@@ -62,7 +62,8 @@ class WordSubwords:
         for at in range(0, len(chunks), 20_000):
             part = chunks[at:at + 20_000]
             joined = "\0".join(part)
-            if _OTHER.search(joined):
+            # A null character in a chunk would be taken for the end of one.
+            if _OTHER.search(joined) or joined.count("\0") >= len(part):
                 other = [c for c in part if _OTHER.search(c) or "\0" in c]
                 for c in other:
                     ids = self._exact.encode(c, add_special_tokens=False).ids
