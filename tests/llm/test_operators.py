@@ -100,9 +100,10 @@ def test_subwords_equal_the_tokenizer_library():
 
     path = packing.default_tokenizer()
     texts = ["Don't  stop it's", "<|endoftext|> a<|startoftext|>b", "12½ 'S''s ''sa", "日本語 é a ́b", "a\0b \0", "", "İ ß ẞ ª µ", "x_y-z!! $$ 'll'd\n\ta"]
-    ids, bounds = WordSubwords(path).encode(pa.array(texts))
     library = Tokenizer.from_file(path)
-    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    for batch in (texts, ["a\0b", "plain", "\0"]):
+        ids, bounds = WordSubwords(path).encode(pa.array(batch))
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [library.encode(t, add_special_tokens=False).ids for t in batch]
 
 
 def test_packing_holds_every_id_once_in_gapless_sequences(spark, docs):
@@ -308,20 +309,54 @@ def test_language_model_scores(spark, docs):
         assert got[i]["score"] < 0
 
 
-@pytest.mark.parametrize("limit", [3, 1000])
-def test_ways_to_continue_a_word_add_up_to_one(spark, limit):
+@pytest.mark.parametrize("limit", [0, 40, 1_000_000])
+def test_language_model_scores_equal_a_walk_through_the_words(spark, docs, limit):
+    rows = [(i, t) for i, t in docs if i is not None and len(t or "") < 5000]
+    tokenizer = packing.default_tokenizer()
+    got = {(r["doc_id"], r["n_tokens"]): r["score"] for r in language_model.language_model_scores(table(spark, rows), table_nodes=limit).collect()}
+    train = table(spark, [(i, t) for i, t in rows if zlib.crc32(str(i).encode()) % 7 != 2]).select("doc_id", "text")
+    counted = language_model.count_words(train)
+    model = language_model.fit_model(train, count_nodes(counted, tokenizer), train.count(), tokenizer)
+    coder = WordSubwords(tokenizer)
+    spell = lambda word: coder.encode(pa.array([word]))[0].tolist()
+    passing, ending = Counter(), Counter()
+    for r in counted.collect():
+        ids = spell(r["word"])
+        passing.update({tuple(ids[:k + 1]): r["n"] for k in range(len(ids))})
+        ending[tuple(ids)] += r["n"]
+    attention, stops, prior = model.attention, model.tree.stops, 5
+    for i, t in rows:
+        words_of = [spell(w.decode()) for w in (t or "").encode().lower().split()]
+        ids = np.array([i for w in words_of for i in w], "<u4")
+        of = attention.class_logs(ids, np.array([0, len(ids)]), coder.size - 2, coder.size - 1)
+        total, at = of[-1] + attention.opening[coder.size - 1], 0
+        for word in words_of:
+            for k, x in enumerate(word):
+                path = tuple(word[:k])
+                if k:
+                    p = (1 - stops[word[k - 1]]) * np.exp(of[at] + attention.inner[x])
+                    total += np.log((passing[(*path, x)] + prior * p) / (passing[path] + prior))
+                else:
+                    total += of[at] + attention.opening[x]
+                at += 1
+            total += np.log((ending[tuple(word)] + prior * stops[word[-1]]) / (passing[tuple(word)] + prior))
+        assert got[i, len(words_of) + 1] == pytest.approx(total / np.log(10))
+
+
+def test_ways_to_continue_a_word_add_up_to_one(spark):
     coder = WordSubwords(packing.default_tokenizer())
     counted = spark.createDataFrame([("xqzv", 5), ("xqzvk", 2), ("xqj", 1), ("q", 7)], "word string, n long")
-    tree = collect_tree(count_nodes(counted, packing.default_tokenizer()), np.full(coder.size, 0.25), limit)
+    tree = collect_tree(count_nodes(counted, packing.default_tokenizer()), np.full(coder.size, 0.25))
     known, _ = coder.encode_distinct(pa.array(["xqzv"]))
     assert len(known) > 1
     for size in range(1, len(known) + 1):
         every = np.arange(coder.size)
         ids = np.hstack([np.tile(known[:size], (coder.size, 1)), every[:, None]]).ravel()
-        _, share, weight, _ = tree.expect(ids, np.full(coder.size, size + 1))
-        onward = share[size::size + 1] + weight[size::size + 1] / coder.size
-        stop = tree.expect(known[:size], np.array([size]))[3][-1]
-        assert onward.sum() + np.exp(stop) == pytest.approx(1)
+        next_ids = {k: v[size::size + 1] for k, v in tree.expect(ids, np.full(coder.size, size + 1)).items()}
+        here = tree.expect(known[:size], np.array([size]))
+        passing = here["passing"][-1] + 5
+        onward = (next_ids["passing"] + next_ids["spelled"] / coder.size) / passing
+        assert onward.sum() + np.exp(here["fixed"][-1]) == pytest.approx(1)
 
 
 def test_windows_score_each_place_once():
