@@ -230,6 +230,29 @@ def overwritten_rows(src: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
+def document_versions(src: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """(corpus_path, n_bytes, digest) of each document that extraction of ``src`` gives; no text is shuffled.
+
+    Without ``names`` no root is excluded.
+    """
+    docs = gated_and_classified(src)
+    accepted = with_xml_corpus_path(docs if names is None else exclude_roots(docs, names)).filter("reason is null")
+    sized = accepted.select(
+        "corpus_path", "shard", "row_idx", F.octet_length(CONTENT).alias("n_bytes"), content_digest(F.col(CONTENT)).alias("digest")
+    )
+    return path_winners(sized, "n_bytes", "digest").select("corpus_path", "_w.n_bytes", "_w.digest")
+
+
+def edition_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The documents that differ between two editions (corpus_path, n_bytes, digest), and how."""
+    sides = [df.select("corpus_path", F.struct("n_bytes", "digest").alias(side)) for side, df in (("old", old), ("new", new))]
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return sides[0].join(sides[1], "corpus_path", "full").filter(~F.col("old.digest").eqNullSafe(F.col("new.digest"))).select(
+        "corpus_path", change.alias("change"),
+        F.col("old.n_bytes").cast("bigint").alias("old_bytes"), F.col("new.n_bytes").cast("bigint").alias("new_bytes"),
+    )
+
+
 def sidecar_json(columns: list[str]) -> Column:
     """The source row as a JSON object, the content key present with a null value."""
     fields = [F.lit(None).cast("string").alias(c) if c == CONTENT else F.col(c) for c in columns]

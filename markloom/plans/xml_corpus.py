@@ -155,6 +155,32 @@ def publish_xml_corpus_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish_xml_corpus(spark, base_dir, f"{shared_dir(spark)}/xml-corpus")
 
 
+def edition_changes_query(spark: SparkSession, base_dir: str, old: DataFrame | None = None) -> DataFrame:
+    """What a new edition of the corpus would add, change and remove, so that only that is converted again.
+
+    ``old`` is the earlier edition (corpus_path, content).  By default it is what
+    all shards but the last gave before any root was excluded.
+    """
+    rows = source_rows(spark, base_dir)
+    if old is None:
+        last = rows.agg(F.max("shard")).first()[0]
+        before = X.document_versions(rows.filter(F.col("shard") < last))
+    else:
+        before = old.select("corpus_path", F.octet_length("content").alias("n_bytes"), content_digest(F.col("content")).alias("digest"))
+    return X.edition_changes(before, X.document_versions(rows, exclusion_names(spark, base_dir)))
+
+
+EDITION_CHANGES_SQL = f"""
+select corpus_path,
+       case when o.content is null then 'added' when n.content is null then 'removed' else 'changed' end as change,
+       octet_length(encode(o.content)) as old_bytes, octet_length(encode(n.content)) as new_bytes
+from ({XML_CANDIDATES.replace("from repo_files", "from repo_files where shard < (select max(shard) from repo_files)")
+       .replace(EXCLUSIONS, EXCLUSIONS + " and false")} select corpus_path, content from corpus) o
+full join ({XML_CANDIDATES} select corpus_path, content from corpus) n using (corpus_path)
+where o.content is distinct from n.content
+"""
+
+
 def export_corpus(spark: SparkSession, base_dir: str, folder: str) -> str:
     """Write the corpus and its JSON sidecars as a directory tree below ``folder``; return the tree's path.
 

@@ -1,10 +1,12 @@
 """Element nesting, topic training pairs, license conflicts and the import of a stored tree."""
 
 import os
+from datetime import UTC, datetime
 
 import pytest
 
 from markloom.functions.dita import nested_elements
+from markloom.operators.convert import failure_elements
 from markloom.operators.corpus_tree import import_corpus_tree, read_sidecar
 from markloom.operators.licenses import license_conflicts
 from markloom.operators.render import topic_training_pairs
@@ -125,3 +127,26 @@ def test_import_corpus_tree(spark):
         ("xml/dita/topic/o/r/docs/a.dita", "dita", "topic", "o/r", "docs/a.dita", 11, "﻿<topic/>", "ok", '{"max_stars_count": 3}', 3),
         ("xml/tei/tei.2/o/r/b.xml", "tei", "tei.2", "o/r", "b.xml", 1, None, "broken", None, None),
     ]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_edition_changes_match_reference_sql(spark, folder):
+    base = os.path.join(data_root(), folder)
+    assert_same(X.edition_changes_query(spark, base), duck(base), X.EDITION_CHANGES_SQL)
+    assert X.edition_changes_query(spark, base, X.extract_xml_corpus_query(spark, base)).count() == 0
+
+
+def test_elements_of_failed_conversions(spark):
+    files = spark.createDataFrame([
+        ("a.dita", b"<t><p/><p></p><!-- <x/> --></t>"), ("b.xml", b"<t><q>"), ("c", b"\xff<q/>"), ("d", b"no markup"),
+        ("not logged", b"<q/>"),
+    ], "path string, content binary")
+    at = [datetime(2024, 1, day, tzinfo=UTC) for day in (1, 2)]
+    done = spark.createDataFrame([
+        ("a.dita", at[0], "parse: x"), ("a.dita", at[1], None), ("b.xml", at[1], None), ("b.xml", at[1], "parse: x"),
+        ("c", at[0], None), ("c", at[0], None), ("d", at[0], "convert: x"), ("gone", at[0], "parse: x"),
+    ], "path string, finished_at timestamp, error string")
+    got = {r.element: tuple(r)[1:] for r in failure_elements(files, done).collect()}
+    assert got == {"t": (2, 1, 0.5, 0.5), "p": (1, 0, 0.0, 2 / 3), "q": (2, 1, 0.5, 0.5)}
+    assert failure_elements(files.filter("path = 'a.dita'"), done).filter("rate_without is not null").isEmpty()
+    assert failure_elements(files.limit(0), done).isEmpty()
