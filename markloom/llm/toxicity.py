@@ -120,7 +120,7 @@ def _sample(docs: DataFrame, labels: DataFrame, fit_rows: int) -> tuple[DataFram
     n = {r["toxic"]: r["count"] for r in known.filter("toxic in (0, 1)").groupBy(F.col("toxic").cast("int").alias("toxic")).count().collect()}
     stands_for = np.array([max(1.0, n.get(value, 0) / fit_rows) for value in (0, 1)])
     # At most 2 * fit_rows rows of two numbers.
-    return docs.join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic")), stands_for
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic")), stands_for
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-4) -> np.ndarray:

@@ -403,3 +403,15 @@ def test_pipeline_keeps_clean_documents(spark, sf0001):
     pieces = corpus_pipeline.run(spark, sf0001)
     total = spark.read.parquet(os.path.join(sf0001, "documents.parquet")).count()
     assert 0.5 * total < pieces.select("doc_id").distinct().count() < total
+
+
+def test_filtering_stages_keep_odd_rows_and_clashing_columns(spark, scratch_dir):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    spark.createDataFrame([(901, 0), (902, 1), (903, 0), (905, 0)], "doc_id long, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    spark.createDataFrame([(1, None)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    full = table(spark, ODD).withColumn("toxic", F.lit("x"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, full, scratch_dir)
+        assert kept.columns == full.columns
+        ids = {r["doc_id"] for r in kept.collect()}
+        assert None in ids and {903, 904, 905} <= ids, name
