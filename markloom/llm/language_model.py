@@ -2,7 +2,7 @@
 
 A causal self-attention model over subword ids predicts the class of the next
 id; the id within its class follows its frequency in the training texts.  The
-model is trained in numpy on sampled windows.  To score a text, overlapping
+model is trained on all training texts, in shares side by side.  To score a text, overlapping
 context windows slide over its ids, and each window scores only the ids that no
 earlier window has, so every id is scored once and with context.  How a word
 goes on after its first id is known from the counts of all training words,
@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markloom.llm.common import in_fold, map_batches, prepare
+from markloom.llm.common import SLICE_BYTES, in_fold, map_batches, prepare
 from markloom.llm.packing import default_tokenizer
 from markloom.llm.subwords import WordSubwords, coder_of, spread
 from markloom.llm.word_tree import NODES, WordTree, collect_tree, count_nodes, counts_add, most_frequent
@@ -34,12 +34,16 @@ WIDTH = 16
 WINDOW = 24
 STRIDE = 16
 CLASSES = 48
-# Bounds: texts sampled to train the attention, windows in a step, steps, words in the lookup table.
-FIT_ROWS = 1500
+# Windows in a training step, and steps at least.
 BATCH = 256
 # Scores and logits are held to this, so that their exponentials fit 32-bit floats.
 TOP = np.float32(60)
 STEPS = 500
+# Windows in a share of the training texts, until there are so many shares that these grow; rows of weights that are averaged together.
+SHARE = STEPS * BATCH
+SHARES = 1000
+PART = 4096
+# Bound of the lookup table of words.
 FREQUENT = 500_000
 
 
@@ -116,67 +120,195 @@ class AttentionModel:
         return np.concatenate([np.zeros(0), *found])
 
 
-def train_attention(context: np.ndarray, targets: np.ndarray, ids: int, steps: int = STEPS, seed: int = 1) -> dict[str, np.ndarray]:
-    """Train on windows whose ``targets`` are classes (-1: not asked) with Adam; returns the weights."""
+def named_weights(rows: np.ndarray) -> dict[str, np.ndarray]:
+    """The weights that lie one below the other in ``rows`` of WIDTH numbers, as views; the ids' vectors come first."""
+    shapes = {"place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
+    at = len(rows) - sum(math.prod(s) for s in shapes.values()) // WIDTH
+    named = {"embed": rows[:at]}
+    for name, shape in shapes.items():
+        size = math.prod(shape) // WIDTH
+        named[name] = rows[at:at + size].reshape(shape)
+        at += size
+    return named
+
+
+def initial_weights(ids: int, seed: int = 1) -> np.ndarray:
     rng = np.random.default_rng(seed)
-    d = WIDTH
-    shapes = {"embed": (ids, d), "place": (WINDOW, d), "query": (d, d), "key": (d, d), "value": (d, d), "out": (d, CLASSES), "bias": (CLASSES,)}
-    w = {k: (rng.standard_normal(s) * (0.1 if k == "embed" else 0.02 if k == "place" else 0.25)).astype("f4") for k, s in shapes.items()}
-    w["bias"][:] = 0
-    first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-    tail, causal, scale = slice(WINDOW - STRIDE, WINDOW), _causal(), np.float32(1 / math.sqrt(d))
-    for step in range(1, steps * bool(len(context)) + 1):
-        pick = rng.integers(0, len(context), BATCH)
-        c, t = context[pick], targets[pick]
-        asked = t >= 0
-        x = w["embed"][c] + w["place"]
-        q, k, v = x[:, tail] @ w["query"], x @ w["key"], x @ w["value"]
-        a = np.where(causal & (c >= 0)[:, None, :], q @ k.transpose(0, 2, 1) * scale, np.float32(-1e9))
-        a = np.exp(a - a.max(2, keepdims=True))
-        a /= a.sum(2, keepdims=True)
-        h = x[:, tail] + a @ v
-        p = h @ w["out"] + w["bias"]
-        p = np.exp(p - p.max(2, keepdims=True))
-        p /= p.sum(2, keepdims=True)
-        # Backwards from the cross entropy.
-        np.put_along_axis(p, np.maximum(t, 0)[..., None], np.take_along_axis(p, np.maximum(t, 0)[..., None], 2) - 1, 2)
-        p *= (asked / max(1, asked.sum())).astype("f4")[..., None]
-        g = {"out": np.einsum("bsd,bsc->dc", h, p), "bias": p.sum((0, 1))}
-        dh = p @ w["out"].T
-        da = dh @ v.transpose(0, 2, 1)
-        dv = a.transpose(0, 2, 1) @ dh
-        ds = a * (da - (da * a).sum(2, keepdims=True)) * scale
-        dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
-        g |= {"query": np.einsum("bsd,bse->de", x[:, tail], dq), "key": np.einsum("bsd,bse->de", x, dk), "value": np.einsum("bsd,bse->de", x, dv)}
-        dx = dk @ w["key"].T + dv @ w["value"].T
-        dx[:, tail] += dh + dq @ w["query"].T
-        dx *= (c >= 0)[..., None]
-        g["place"] = dx.sum(0)
-        used, at = np.unique(c, return_inverse=True)
-        rows = np.zeros((len(used), d), dtype="f4")
-        np.add.at(rows, at.ravel(), dx.reshape(-1, d))
-        rate = 0.01 * min(1, step / 20) * (1 - step / (steps + 1))
-        for name in w:  # ids that the batch lacks keep their moments
+    rows = rng.standard_normal((ids + WINDOW + 3 * WIDTH + CLASSES + CLASSES // WIDTH, WIDTH)).astype("f4")
+    for name, w in named_weights(rows).items():
+        w *= {"embed": 0.1, "place": 0.02, "bias": 0}.get(name, 0.25)
+    return rows
+
+
+def gradients(w: dict[str, np.ndarray], c: np.ndarray, t: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The context ids of some windows, and the gradients of the cross entropy; that of ``embed`` has a row for each such id."""
+    d, n, inside, tail = WIDTH, len(c), c >= 0, slice(WINDOW - STRIDE, WINDOW)
+    scale, ones = np.float32(1 / math.sqrt(d)), np.ones((max(WINDOW, CLASSES), 1), dtype="f4")
+    x = w["embed"][c] + w["place"]
+    x[~inside] = 0
+    flat, asks = x.reshape(-1, d), x[:, tail].reshape(-1, d)
+    q = (asks @ (w["query"] * scale)).reshape(n, STRIDE, d)
+    k, v = (flat @ w["key"]).reshape(x.shape), (flat @ w["value"]).reshape(x.shape)
+    a = q @ k.transpose(0, 2, 1)
+    np.exp(np.minimum(a, TOP, out=a), out=a)
+    a *= _causal()
+    a *= inside[:, None, :]
+    a /= np.maximum(a @ ones[:WINDOW], np.float32(1e-30))
+    met = (a @ v).reshape(-1, d)
+    h = asks + met
+    p = h @ w["out"] + w["bias"]
+    np.exp(np.clip(p, -TOP, TOP, out=p), out=p)
+    t = t.ravel()
+    asked = np.flatnonzero(t >= 0)
+    p *= (t >= 0)[:, None] / (p @ ones[:CLASSES] * np.float32(len(asked)))
+    # Backwards from the cross entropy.
+    p[asked, t[asked]] -= np.float32(1 / len(asked))
+    g = {"out": h.T @ p, "bias": p.sum(0)}
+    dh = p @ w["out"].T
+    dmet = dh.reshape(n, STRIDE, d)
+    ds = dmet @ v.transpose(0, 2, 1)
+    ds -= ((dh * met) @ ones[:d]).reshape(n, STRIDE, 1)
+    ds *= a
+    dq, dk, dv = (ds @ k).reshape(-1, d), (ds.transpose(0, 2, 1) @ q).reshape(-1, d), (a.transpose(0, 2, 1) @ dmet).reshape(-1, d)
+    g |= {"query": asks.T @ dq * scale, "key": flat.T @ dk, "value": flat.T @ dv}
+    dx = (dk @ w["key"].T + dv @ w["value"].T).reshape(x.shape)
+    dx[:, tail] += (dh + dq @ (w["query"].T * scale)).reshape(n, STRIDE, d)
+    dx[~inside] = 0
+    g["place"] = dx.sum(0)
+    order = np.argsort(c, axis=None, kind="stable")
+    ids = c.ravel()[order]
+    first = np.flatnonzero(np.diff(ids, prepend=-2))
+    rows = np.add.reduceat(dx.reshape(-1, d)[order], first, axis=0)
+    real = ids[first] >= 0
+    return ids[first][real], g | {"embed": rows[real]}
+
+
+class Training:
+    """Adam over windows of texts, from weights that are changed in place; ``expected`` steps bring the rate down."""
+
+    def __init__(self, rows: np.ndarray, expected: float):
+        self.rows, self.weights, self.expected = rows, named_weights(rows), expected
+        self._moments = [named_weights(np.zeros_like(rows)) for _ in range(2)]
+        self._steps, self._rng = 0, np.random.default_rng(1)
+        # How often each row was used: ids by occurrence, the others in every window.
+        self.used = np.zeros(len(rows))
+
+    def learn(self, context: np.ndarray, targets: np.ndarray, passes: int = 1) -> None:
+        """Use every window ``passes`` times; ``targets`` are classes (-1: not asked)."""
+        ids = len(self.weights["embed"])
+        self.used[:ids] += np.bincount(context[context >= 0], minlength=ids)
+        self.used[ids:] += len(context)
+        for _ in range(passes):
+            order = self._rng.permutation(len(context))
+            for at in range(0, len(order), BATCH):
+                self._step(context[order[at:at + BATCH]], targets[order[at:at + BATCH]])
+
+    def _step(self, context: np.ndarray, targets: np.ndarray) -> None:
+        used, found = gradients(self.weights, context, targets)
+        self._steps += 1
+        step = self._steps
+        rate = 0.01 * min(1, step / 20) * max(0.02, 1 - step / (self.expected + 1))
+        for name, grad in found.items():  # ids that the batch lacks keep their moments
             where = used if name == "embed" else slice(None)
-            grad = rows if name == "embed" else g[name]
-            first[name][where] = 0.9 * first[name][where] + 0.1 * grad
-            second[name][where] = 0.99 * second[name][where] + 0.01 * grad**2
-            m, s = first[name][where] / (1 - 0.9**step), second[name][where] / (1 - 0.99**step)
-            w[name][where] -= rate * m / (np.sqrt(s) + 1e-8)
-    return w
+            first, second = (m[name] for m in self._moments)
+            first[where] = m = np.float32(0.9) * first[where] + np.float32(0.1) * grad
+            second[where] = s = np.float32(0.99) * second[where] + np.float32(0.01) * grad**2
+            self.weights[name][where] -= np.float32(rate / (1 - 0.9**step)) * m / (np.sqrt(s / np.float32(1 - 0.99**step)) + np.float32(1e-8))
 
 
-def group_ids(ids: np.ndarray, size: int, seed: int = 2) -> np.ndarray:
-    """A class for each of ``size`` ids, by k-means over which frequent ids come before them."""
-    rng = np.random.default_rng(seed)
-    classes = np.arange(size) % CLASSES
-    if len(ids) < 2:
-        return classes
-    frequent = np.argsort(-np.bincount(ids, minlength=size), kind="stable")[:255]
+def _train_shares(texts: DataFrame, tokenizer: str, classes: np.ndarray, rows: np.ndarray, steps: float, passes: int) -> np.ndarray:
+    """Train on each partition of ``texts`` from the weights ``rows``; returns the average of what the partitions learned.
+
+    An id's vector is averaged by how often each partition met the id.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((classes, rows))
+
+    def train(batches):
+        (classes, rows), coder = shared.value, coder_of(tokenizer)
+        training = Training(rows.copy(), steps * passes)
+        for batch in batches:
+            size = max(1, int(batch.num_rows * SLICE_BYTES / max(1, batch.nbytes)))
+            for at in range(0, batch.num_rows, size):
+                ids, bounds = coder.encode(batch.column("text").slice(at, size))
+                context, targets, _ = _windows(ids, bounds, coder.size - 2, coder.size - 1)
+                training.learn(context, np.where(targets >= 0, classes[targets], -1), passes)
+        if training.used.any():
+            for part, at in enumerate(range(0, len(rows), PART)):
+                used = training.used[at:at + PART]
+                learned = training.rows[at:at + PART] * used[:, None]
+                yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "learned": [learned.tobytes()], "used": [used.tobytes()]})
+
+    def add(batches):
+        sums = {}
+        for batch in batches:
+            for r in batch.to_pylist():
+                of = [np.frombuffer(r[c]) for c in ("learned", "used")]
+                sums[r["part"]] = [a + b for a, b in zip(sums[r["part"]], of)] if r["part"] in sums else of
+        for part, (learned, used) in sums.items():
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "learned": [learned.tobytes()], "used": [used.tobytes()]})
+
+    columns = "part int, learned binary, used binary"
+    # One row for each PART of the weights.
+    learned = texts.mapInArrow(train, columns).repartition(-(-len(rows) // PART), "part").mapInArrow(add, columns).collect()
+    rows = rows.copy()
+    for r in learned:
+        used, at = np.frombuffer(r["used"]), r["part"] * PART
+        mean = np.frombuffer(r["learned"]).reshape(-1, WIDTH) / np.maximum(used, 1)[:, None]
+        rows[at:at + PART] = np.where(used[:, None] > 0, mean, rows[at:at + PART])
+    return rows
+
+
+def train_attention(docs: DataFrame, tokenizer: str, classes: np.ndarray, windows: int, share: int = SHARE) -> dict[str, np.ndarray]:
+    """Train on all texts, each in one of several shares of about ``share`` of their ``windows``.
+
+    The first share gives the others a common start, from which they learn side
+    by side; their weights are averaged.  Few texts are gone through repeatedly.
+    Shares go by the hash of a text, so they do not depend on how rows are stored.
+    """
+    shares = min(SHARES, -(-windows // share) or 1)
+    steps = windows / shares / BATCH
+    key = F.xxhash64("doc_id", "text")
+    texts = docs.select("text", key.alias("key"))
+    start = F.pmod("key", F.lit(shares)) == 0
+    train = lambda part, rows, passes: _train_shares(part.sortWithinPartitions("key").select("text"), tokenizer, classes, rows, steps, passes)
+    rows = train(texts.filter(start).repartition(1), initial_weights(len(classes)), math.ceil(STEPS / max(1, steps)))
+    if shares > 1:
+        rows = train(texts.filter(~start).repartition(shares - 1, "key"), rows, 1)
+    return named_weights(rows)
+
+
+def count_before(docs: DataFrame, tokenizer: str, frequent: np.ndarray, size: int) -> np.ndarray:
+    """How often each id comes after each of at most 255 ``frequent`` ids (one column each) and after others (the last)."""
     column = np.full(size, 255)
     column[frequent] = np.arange(len(frequent))
-    seen, at = np.unique(ids[1:], return_inverse=True)
-    x = np.bincount(at * 256 + column[ids[:-1]], minlength=len(seen) * 256).reshape(-1, 256).astype("f4")
+
+    def start():
+        coder = coder_of(tokenizer)
+
+        def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+            ids, bounds = coder.encode(batch.column("text"))
+            pairs = ids[1:].astype(np.int64) * 256 + column[ids[:-1]]
+            within = np.ones(len(ids) + 1, dtype=bool)
+            within[bounds] = False
+            pairs, n = np.unique(pairs[within[1:-1]], return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int32)), pa.array(n)], ["pair", "n"])
+
+        return step
+
+    counted = map_batches(docs.select("text"), start, "pair int, n long").groupBy("pair").agg(F.sum("n").cast("float").alias("n")).toArrow()
+    before = np.zeros(size * 256, dtype="f4")
+    before[counted["pair"].to_numpy()] = counted["n"].to_numpy()
+    return before.reshape(size, 256)
+
+
+def group_ids(before: np.ndarray, seed: int = 2) -> np.ndarray:
+    """A class for each id, by k-means over the counts of what comes ``before`` it."""
+    rng = np.random.default_rng(seed)
+    classes = np.arange(len(before)) % CLASSES
+    seen = np.flatnonzero(before.any(1))
+    if not len(seen):
+        return classes
+    x = before[seen]
     weight = x.sum(1)
     x = np.sqrt(x / weight[:, None])
     centres = x[np.argsort(-weight, kind="stable")[:CLASSES]]
@@ -253,38 +385,19 @@ def _within(counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return np.log(smooth / np.bincount(classes, smooth, CLASSES)[classes])
 
 
-def fit_model(
-    docs: DataFrame, nodes: DataFrame, n_docs: int, tokenizer: str,
-    fit_rows: int = FIT_ROWS, table_nodes: int = NODES,
-) -> TextModel:
-    """Train on about ``fit_rows`` of the ``n_docs`` texts; all counts come from all ``nodes`` of their words."""
-    coder = coder_of(tokenizer)
-    start, end = coder.size - 2, coder.size - 1
-    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < 1e6 * min(1.0, fit_rows / max(1, n_docs))
-
-    def sampled():
-        coder = coder_of(tokenizer)
-
-        def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            ids, bounds = coder.encode(batch.column("text"))
-            return pa.RecordBatch.from_arrays([pa.array([ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())], ["ids"])
-
-        return step
-
-    rows = map_batches(docs.select("doc_id", "text").filter(drawn).select("text"), sampled, "ids binary").collect()
-    texts = [np.frombuffer(r["ids"], "<u4") for r in sorted(rows, key=lambda r: bytes(r["ids"]))]
-    ids = np.concatenate([np.zeros(0, "<u4"), *texts]).astype(np.int64)
-    bounds = np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)
-    classes = group_ids(ids, coder.size)
+def fit_model(docs: DataFrame, nodes: DataFrame, n_docs: int, tokenizer: str, table_nodes: int = NODES, share: int = SHARE) -> TextModel:
+    """Learn from all ``n_docs`` texts and the counted ``nodes`` of their words; ``share`` is for ``train_attention``."""
+    size = coder_of(tokenizer).size
+    end = size - 1
     opens = F.when(F.col("parent") == 0, F.col("n")).otherwise(0)
     # One row for each id of the vocabulary at most.
     by_id = nodes.groupBy("id").agg(F.sum("n").alias("n"), F.sum(opens).alias("opens"), F.sum("ends").alias("ends")).toArrow()
-    total, opening, ending = (np.bincount(by_id["id"].to_numpy(), by_id[c].to_numpy(), coder.size) for c in ("n", "opens", "ends"))
+    total, opening, ending = (np.bincount(by_id["id"].to_numpy(), by_id[c].to_numpy(), size) for c in ("n", "opens", "ends"))
     inner = total - opening
     opening[end] = n_docs
     tree = collect_tree(nodes, (ending + 0.5) / (total + 1), table_nodes)
-    context, targets, _ = _windows(ids, bounds, start, end)
-    weights = train_attention(context, np.where(targets >= 0, classes[targets], -1), coder.size)
+    classes = group_ids(count_before(docs, tokenizer, np.argsort(-total, kind="stable")[:255], size))
+    weights = train_attention(docs, tokenizer, classes, int(total.sum()) // STRIDE + n_docs, share)
     return TextModel(AttentionModel(weights, classes, _within(opening, classes), _within(inner, classes)), tree)
 
 

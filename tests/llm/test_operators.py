@@ -343,6 +343,19 @@ def test_language_model_scores_equal_a_walk_through_the_words(spark, docs, limit
         assert got[i, len(words_of) + 1] == pytest.approx(total / np.log(10))
 
 
+@pytest.mark.parametrize("share", [1_000, language_model.SHARE])
+def test_language_model_learns_from_every_text(spark, share):
+    tokenizer = packing.default_tokenizer()
+    coder = WordSubwords(tokenizer)
+    # Made-up words, most of them in one text only.
+    texts = table(spark, [(i, f"{np.base_repr(i * 7919 + 10**6, 36)} and") for i in range(3000)])
+    words = language_model.count_words(texts)
+    model = language_model.fit_model(texts, count_nodes(words, tokenizer), 3000, tokenizer, share=share)
+    ids = np.unique(coder.encode(pa.array([r["text"] for r in texts.collect()]))[0])
+    untrained = language_model.named_weights(language_model.initial_weights(coder.size))["embed"]
+    assert (model.attention.weights["embed"][ids] != untrained[ids]).any(1).all()
+
+
 def test_ways_to_continue_a_word_add_up_to_one(spark):
     coder = WordSubwords(packing.default_tokenizer())
     counted = spark.createDataFrame([("xqzv", 5), ("xqzvk", 2), ("xqj", 1), ("q", 7)], "word string, n long")
